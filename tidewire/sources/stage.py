@@ -25,8 +25,9 @@ from tidewire.functions.text import null_if_token
 LOAD_PATTERN = r".*\.csv"
 
 # One CSV record: quoted sections (which may hold commas, quotes and line breaks) and other
-# characters up to a line break.  An unclosed quote runs to the end of the file.
-RECORD_PATTERN = r'(?:"[^"]*(?:"|\z)|[^"\r\n])+'
+# characters up to a line break.  An unclosed quote runs to the end of the file.  Possessive
+# quantifiers consume each run in one step, so long records do not deepen the regex stack.
+RECORD_PATTERN = r'(?:"[^"]*+(?:"|\z)|[^"\r\n]++)++'
 
 CSV_FIELD_OPTIONS = {
     "sep": ",",
