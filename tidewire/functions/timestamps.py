@@ -60,3 +60,8 @@ def ntz_micros(ts: Column) -> Column:
 def utc_micros(ts: Column) -> Column:
     """Microseconds since the epoch of a TIMESTAMP (an instant; its UTC wall clock)."""
     return F.unix_micros(ts)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a TIMESTAMP, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(utc_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -13,12 +13,17 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+# Task code of this module is shipped by value, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FETCH_SCHEMA = (
     "request_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, status_code INT, body STRING, error STRING"
 )
