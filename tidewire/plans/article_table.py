@@ -152,3 +152,41 @@ def sample_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """About one in a hundred rows of every publisher, the same rows on every run."""
     a = _articles(spark, data_dir)
     return sample_rows(a.where(F.col("source").isNotNull())).select("title", "source", "publishedAt", "url")
+
+
+# Reference SQL (DuckDB) for these jobs, over views named after the tables.
+
+SOURCE_DAILY_COUNTS_SQL = """
+SELECT source, CAST("publishedAt" AS DATE) AS day, count(*) AS articles, count(DISTINCT url) AS urls
+FROM loaded_articles WHERE source IS NOT NULL AND "publishedAt" IS NOT NULL GROUP BY 1, 2"""
+TOP_SOURCES_PER_DAY_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, source, urls FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY urls DESC, source ASC) AS rank FROM ({SOURCE_DAILY_COUNTS_SQL}) c) r
+WHERE rank <= 5"""
+ROLLING_7D_SOURCE_VOLUME_SQL = """
+WITH d AS (SELECT DISTINCT source, CAST("publishedAt" AS DATE) AS day, url FROM loaded_articles
+           WHERE source IS NOT NULL AND "publishedAt" IS NOT NULL AND url IS NOT NULL)
+SELECT a.source, a.day, count(DISTINCT d.url) AS urls_7d
+FROM (SELECT DISTINCT source, day FROM d) a JOIN d ON d.source = a.source AND d.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.source, a.day"""
+HOURLY_PUBLISH_HISTOGRAM_SQL = """
+SELECT CAST(hour(f) AS INTEGER) AS hour, count(*) AS urls FROM (
+  SELECT url, min("publishedAt") AS f FROM loaded_articles WHERE url IS NOT NULL GROUP BY url) u
+WHERE f IS NOT NULL GROUP BY 1"""
+SOURCE_ENRICH_SQL = """
+SELECT a.title, a.source, a."publishedAt", a.url, s.source_description
+FROM loaded_articles a LEFT JOIN news_sources s ON a.source = s.source"""
+SOURCE_KPIS_SQL = """
+SELECT a.source, count(*) AS rows, count(DISTINCT a.url) AS urls, max(a."publishedAt") AS latest,
+  bool_or(s.source IS NOT NULL) AS listed, any_value(s.source_description) AS source_description
+FROM loaded_articles a LEFT JOIN news_sources s ON a.source = s.source WHERE a.source IS NOT NULL GROUP BY a.source"""
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT title, source, "publishedAt", url, count(*) AS copies FROM loaded_articles GROUP BY ALL HAVING count(*) >= 2"""
+URL_TITLE_CONFLICTS_SQL = """
+SELECT url, count(DISTINCT title) AS titles, count(*) AS rows FROM loaded_articles WHERE url IS NOT NULL
+GROUP BY url HAVING count(DISTINCT title) >= 2"""
+ARTICLE_DEDUP_LATEST_SQL = """
+SELECT url, title, source, "publishedAt", copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY "publishedAt" DESC NULLS LAST, title DESC NULLS LAST,
+    source DESC NULLS LAST) AS rn, count(*) OVER (PARTITION BY url) AS copies
+  FROM loaded_articles WHERE url IS NOT NULL) r WHERE rn = 1"""

@@ -150,3 +150,62 @@ def first_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("fetched_at").alias("last_seen"),
         F.countDistinct("request_id", "attempt").alias("answers"),
     )
+
+
+# Reference SQL (DuckDB) for these jobs, over views named after the tables.
+
+_ANSWERS = "(SELECT DISTINCT ON (request_id, attempt) * FROM fetch_responses ORDER BY request_id, attempt)"
+_STR = "CASE WHEN json_type({j}, '{p}') = 'VARCHAR' THEN json_extract_string({j}, '{p}') END"
+RESPONSES_TO_TOPIC_SQL = f"""
+SELECT request_id, attempt, CAST(pos AS INTEGER) AS position,
+  {_STR.format(j='e', p='$.title')} AS title,
+  CASE WHEN json_type(e, '$.source') = 'OBJECT' THEN {_STR.format(j='e', p='$.source.name')} END AS source,
+  {_STR.format(j='e', p='$."publishedAt"')} AS "publishedAt",
+  {_STR.format(j='e', p='$.url')} AS url
+FROM (
+  SELECT a.request_id, a.attempt, CASE WHEN q.page_size >= 1 THEN q.page_size ELSE 10 END AS lim,
+    unnest(CAST(json_extract(a.body, '$.articles') AS JSON[])) AS e,
+    generate_subscripts(CAST(json_extract(a.body, '$.articles') AS JSON[]), 1) AS pos
+  FROM {_ANSWERS} a LEFT JOIN fetch_requests q USING (request_id)
+  WHERE a.status_code = 200 AND json_valid(a.body) AND json_type(a.body, '$.articles') = 'ARRAY') x
+WHERE pos <= lim"""
+PUBLISH_SUMMARY_SQL = f"""
+SELECT a.request_id, a.attempt, a.status_code,
+  CASE WHEN a.status_code = 200 THEN coalesce(s.n, 0) ELSE 0 END AS articles_sent,
+  CASE WHEN a.status_code = 200 THEN NULL
+       ELSE coalesce(CASE WHEN json_valid(a.body) AND json_type(a.body) = 'OBJECT' THEN {_STR.format(j='a.body', p='$.message')} END, a.error) END AS message
+FROM {_ANSWERS} a LEFT JOIN (SELECT request_id, attempt, count(*) AS n FROM ({RESPONSES_TO_TOPIC_SQL}) t GROUP BY 1, 2) s
+  USING (request_id, attempt)"""
+RESPONSE_STATUS_DAILY_SQL = f"""
+SELECT CAST(fetched_at AS DATE) AS day, status_code, count(*) AS n FROM {_ANSWERS} a GROUP BY 1, 2"""
+REQUEST_RETRY_OUTCOMES_SQL = """
+SELECT q.request_id, CAST(coalesce(r.attempts, 0) AS INTEGER) AS attempts, r.final_status,
+  coalesce(r.ok, false) AS succeeded, epoch_us(r.last_at) - epoch_us(q.scheduled_at) AS wait_us
+FROM fetch_requests q LEFT JOIN (
+  SELECT request_id, count(DISTINCT attempt) AS attempts, arg_max(status_code, attempt) AS final_status,
+    arg_max(fetched_at, attempt) AS last_at, bool_or(coalesce(status_code = 200, false)) AS ok
+  FROM fetch_responses GROUP BY request_id) r USING (request_id)"""
+PAGE_OVERFLOW_RESPONSES_SQL = f"""
+SELECT request_id, attempt, CAST("limit" AS INTEGER) AS "limit", CAST(listed AS INTEGER) AS listed,
+  CAST(listed - "limit" AS INTEGER) AS cut FROM (
+  SELECT a.request_id, a.attempt, CASE WHEN q.page_size >= 1 THEN q.page_size ELSE 10 END AS "limit",
+    json_array_length(a.body, '$.articles') AS listed
+  FROM {_ANSWERS} a LEFT JOIN fetch_requests q USING (request_id)
+  WHERE a.status_code = 200 AND json_valid(a.body) AND json_type(a.body, '$.articles') = 'ARRAY') x
+WHERE listed > "limit\""""
+EMPTY_RESPONSES_SQL = f"""
+SELECT request_id, attempt, reason FROM (
+  SELECT request_id, attempt, CASE
+    WHEN NOT list_contains(json_keys(body), 'articles') THEN 'missing'
+    WHEN json_type(body, '$.articles') = 'NULL' THEN 'null'
+    WHEN json_type(body, '$.articles') = 'ARRAY' AND json_array_length(body, '$.articles') = 0 THEN 'empty' END AS reason
+  FROM {_ANSWERS} a WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT') r
+WHERE reason IS NOT NULL"""
+FETCH_DELAY_DAILY_SQL = f"""
+SELECT day, count(*) AS n, list_sort(list(d))[CAST(ceil(count(*) / 2) AS BIGINT)] AS median_s, max(d) AS max_s FROM (
+  SELECT CAST(q.scheduled_at AS DATE) AS day, (epoch_us(a.fetched_at) - epoch_us(q.scheduled_at)) / 1000000.0 AS d
+  FROM fetch_requests q JOIN {_ANSWERS} a USING (request_id) WHERE a.attempt = 1) x GROUP BY day"""
+ARTICLE_FIRST_FETCH_SQL = f"""
+SELECT t.url, min(a.fetched_at) AS first_seen, max(a.fetched_at) AS last_seen,
+  count(DISTINCT (t.request_id, t.attempt)) AS answers
+FROM ({RESPONSES_TO_TOPIC_SQL}) t JOIN {_ANSWERS} a USING (request_id, attempt) WHERE t.url IS NOT NULL GROUP BY t.url"""

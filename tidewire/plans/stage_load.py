@@ -153,3 +153,22 @@ def article_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         base=read_table(spark, data_dir, "loaded_articles"),
         ledger_seed=read_table(spark, data_dir, "load_ledger"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs that need no CSV parsing, over views named after the tables.
+
+STAGE_LISTING_SQL = """
+SELECT path, length, "modificationTime", regexp_full_match(path, '.*\\.csv') AS matches FROM stage_files"""
+STAGE_FILE_CHANGES_SQL = """
+WITH f AS (SELECT path, length, "modificationTime" FROM stage_files WHERE regexp_full_match(path, '.*\\.csv')),
+t AS (SELECT unnest(['news_tables', 'news_report_table']) AS table_name),
+l AS (SELECT DISTINCT table_name, path, length, "modificationTime" FROM load_ledger
+      WHERE table_name IN ('news_tables', 'news_report_table'))
+SELECT t.table_name, f.path, CASE
+  WHEN EXISTS (SELECT 1 FROM l WHERE l.table_name = t.table_name AND l.path = f.path AND l.length = f.length
+               AND l."modificationTime" = f."modificationTime") THEN 'loaded'
+  WHEN EXISTS (SELECT 1 FROM l WHERE l.table_name = t.table_name AND l.path = f.path) THEN 'changed'
+  ELSE 'new' END AS state
+FROM f, t
+UNION ALL
+SELECT DISTINCT table_name, path, 'gone' AS state FROM l WHERE path NOT IN (SELECT path FROM stage_files)"""

@@ -178,3 +178,119 @@ def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("timestamp").alias("valid_from"),
         F.lead("timestamp").over(wv).alias("valid_to"),
     )
+
+
+# Reference SQL (DuckDB) for these jobs, over views named after the tables.  Each states the
+# job's result independently of the Spark code, for tests.
+
+_FIELD = (
+    "CASE WHEN kind = 'object' THEN CASE json_type(txt, '$.{k}') WHEN 'VARCHAR' THEN json_extract_string(txt, '$.{k}') "
+    "WHEN 'NULL' THEN NULL ELSE CAST(json_extract(txt, '$.{k}') AS VARCHAR) END END AS \"{k}\""
+)
+_LOAD_TIME = (
+    "CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?$') "
+    "AND substr({c}, 12, 2) <= '23' "
+    "THEN try_cast(substr({c}, 1, 10) || ' ' || regexp_extract({c}, '\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?') AS TIMESTAMP) END"
+)
+TOPIC_KINDS_SQL = """
+SELECT topic, "partition", "offset", "timestamp", value, txt,
+  CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 0 THEN 'empty'
+       WHEN txt IS NULL OR NOT json_valid(txt) THEN 'malformed'
+       WHEN json_type(txt) <> 'OBJECT' THEN 'not_object' ELSE 'object' END AS kind
+FROM (SELECT *, CASE WHEN octet_length(value) > 0 THEN try(decode(value)) END AS txt FROM topic_records) r
+"""
+TOPIC_ARTICLES_SQL = (
+    "SELECT topic, \"partition\", \"offset\", \"timestamp\", title, source, \"publishedAt\", url, "
+    + _LOAD_TIME.format(c='"publishedAt"')
+    + " AS published_at FROM (SELECT topic, \"partition\", \"offset\", \"timestamp\", "
+    + ", ".join(_FIELD.format(k=k) for k in ARTICLE_FIELDS)
+    + f" FROM ({TOPIC_KINDS_SQL}) k) a"
+)
+
+
+def _with_articles(body: str) -> str:
+    return f"WITH topic_articles AS ({TOPIC_ARTICLES_SQL}) {body}"
+
+
+MESSAGE_PARSE_ERRORS_SQL = f"""SELECT topic, "partition", "offset", kind AS reason FROM ({TOPIC_KINDS_SQL}) k WHERE kind <> 'object'"""
+MESSAGE_KEY_DRIFT_SQL = f"""
+SELECT key_name, count(*) AS n, key_name IN ('title', 'source', 'publishedAt', 'url') AS expected
+FROM (SELECT DISTINCT topic, "partition", "offset", unnest(json_keys(txt)) AS key_name FROM ({TOPIC_KINDS_SQL}) k WHERE kind = 'object') s
+GROUP BY key_name"""
+TOPIC_PARTITION_STATS_SQL = """
+SELECT topic, "partition", count(*) AS n, min("offset") AS min_offset, max("offset") AS max_offset,
+  min("timestamp") AS min_ts, max("timestamp") AS max_ts, max("offset") - min("offset") + 1 - count(*) AS missing
+FROM topic_records GROUP BY topic, "partition\""""
+TOPIC_OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end FROM (
+  SELECT topic, "partition", "offset", lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+  FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_records) d) g WHERE nxt > "offset" + 1"""
+OUT_OF_ORDER_RECORDS_SQL = """
+SELECT topic, "partition", "offset", prior - epoch_us("timestamp") AS behind_us FROM (
+  SELECT *, max(epoch_us("timestamp")) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM topic_records) t
+WHERE epoch_us("timestamp") < prior"""
+REDELIVERED_MESSAGES_SQL = """
+SELECT value, count(*) AS copies, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM topic_records WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2"""
+LATE_RECORDS_SQL = _with_articles("""
+SELECT topic, "partition", "offset", source, url, published_at,
+  epoch_us("timestamp") - epoch_us(published_at) AS lag_us
+FROM topic_articles WHERE published_at IS NOT NULL AND epoch_us("timestamp") - epoch_us(published_at) > 86400000000""")
+STORY_LIFETIME_SQL = _with_articles("""
+SELECT url, count(*) AS records, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+  CAST(floor((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1000000) AS BIGINT) AS span_s
+FROM topic_articles WHERE url IS NOT NULL GROUP BY url""")
+UNLISTED_SOURCES_SQL = _with_articles("""
+SELECT source, count(*) AS n FROM topic_articles a
+WHERE source IS NOT NULL AND source NOT IN (SELECT source FROM news_sources WHERE source IS NOT NULL)
+GROUP BY source""")
+SOURCE_QUALITY_SCORECARD_SQL = _with_articles("""
+SELECT source, count(*) AS n, count(*) FILTER (WHERE title IS NULL) AS no_title,
+  count(*) FILTER (WHERE url IS NULL) AS no_url,
+  count(*) FILTER (WHERE "publishedAt" IS NOT NULL AND published_at IS NULL) AS bad_time,
+  count(*) FILTER (WHERE "publishedAt" IS NULL) AS no_time
+FROM topic_articles WHERE source IS NOT NULL GROUP BY source""")
+PUBLISHED_AT_FORMS_SQL = _with_articles("""
+SELECT form, count(*) AS n FROM (SELECT CASE
+  WHEN p IS NULL THEN 'null' WHEN p = '' THEN 'empty'
+  WHEN regexp_matches(p, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z$') THEN CASE WHEN ok THEN 'utc' ELSE 'invalid_date' END
+  WHEN regexp_matches(p, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}\\.\\d+Z$') THEN CASE WHEN ok THEN 'utc_fraction' ELSE 'invalid_date' END
+  WHEN regexp_matches(p, '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?[+-]\\d{2}:\\d{2}$') THEN CASE WHEN ok THEN 'offset' ELSE 'invalid_date' END
+  WHEN regexp_matches(p, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}$') THEN CASE WHEN ok THEN 'no_zone' ELSE 'invalid_date' END
+  WHEN regexp_matches(p, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$') THEN CASE WHEN ok THEN 'space' ELSE 'invalid_date' END
+  WHEN regexp_matches(p, '^\\d+$') THEN 'digits' ELSE 'other' END AS form
+  FROM (SELECT "publishedAt" AS p, published_at IS NOT NULL AS ok FROM topic_articles) t) f GROUP BY form""")
+URL_CANONICAL_GROUPS_SQL = _with_articles("""
+SELECT canonical_url, count(DISTINCT url) AS spellings, count(*) AS n FROM (
+  SELECT url, lower(regexp_extract(t, '^([A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*)?([^?#]*)', 1))
+      || CASE WHEN ends_with(p, '/') THEN left(p, length(p) - 1) ELSE p END AS canonical_url
+  FROM (SELECT url, t, regexp_extract(t, '^([A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*)?([^?#]*)', 2) AS p
+        FROM (SELECT url, regexp_replace(url, '^\\s+|\\s+$', '', 'g') AS t FROM topic_articles WHERE url IS NOT NULL) a) b) c
+GROUP BY canonical_url""")
+PUBLISH_LAG_BY_SOURCE_SQL = _with_articles("""
+SELECT source, count(*) AS n, min(lag_s) AS min_s, list_sort(list(lag_s))[CAST(ceil(count(*) / 2) AS BIGINT)] AS median_s,
+  max(lag_s) AS max_s FROM (
+  SELECT source, (epoch_us("timestamp") - epoch_us(published_at)) / 1000000.0 AS lag_s FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY "timestamp", topic, "partition", "offset") AS rn
+    FROM topic_articles WHERE source IS NOT NULL AND published_at IS NOT NULL) f WHERE rn = 1) l
+GROUP BY source""")
+STREAM_SOURCE_SILENCE_ALERTS_SQL = _with_articles("""
+SELECT source, prev AS silent_from, "timestamp" AS silent_to FROM (
+  SELECT source, "timestamp", lag("timestamp") OVER (PARTITION BY source ORDER BY "timestamp") AS prev
+  FROM topic_articles WHERE topic = 'news.headlines' AND source IS NOT NULL) s
+WHERE epoch_us("timestamp") - epoch_us(prev) > 6 * 3600000000""")
+STREAM_STORY_SESSIONS_SQL = _with_articles("""
+SELECT url, min("timestamp") AS session_start, max("timestamp") + INTERVAL 2 HOUR AS session_end, count(*) AS records FROM (
+  SELECT *, sum(brk) OVER (PARTITION BY url ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS sid FROM (
+    SELECT url, "timestamp", CASE WHEN lag("timestamp") OVER (PARTITION BY url ORDER BY "timestamp") IS NULL
+      OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER (PARTITION BY url ORDER BY "timestamp")) > 2 * 3600000000
+      THEN 1 ELSE 0 END AS brk
+    FROM topic_articles WHERE topic = 'news.headlines' AND url IS NOT NULL) b) s
+GROUP BY url, sid""")
+URL_TITLE_HISTORY_SQL = _with_articles("""
+SELECT url, CAST(row_number() OVER w AS INTEGER) AS version, title, "timestamp" AS valid_from, lead("timestamp") OVER w AS valid_to
+FROM (SELECT *, lag(title) OVER (PARTITION BY url ORDER BY "timestamp", "partition", "offset", topic) AS prev
+      FROM topic_articles WHERE url IS NOT NULL AND title IS NOT NULL) t
+WHERE prev IS NULL OR prev <> title
+WINDOW w AS (PARTITION BY url ORDER BY "timestamp", "partition", "offset", topic)""")
