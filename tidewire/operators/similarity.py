@@ -9,24 +9,36 @@ words, the join groups stay small even when some words occur in a large share of
 
 from __future__ import annotations
 
+import logging
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import title_word_set
 from tidewire.workspace import ensure_checkpoint_dir
 
+_log = logging.getLogger(__name__)
+
 
 def word_sets(titles: DataFrame, text: str = "title") -> DataFrame:
-    """Distinct non-null texts with their non-empty word sets: ``text, words, n``."""
+    """Distinct non-null texts with their non-empty word sets: ``text, words, n, set_key``.
+
+    ``words`` is sorted and ``set_key`` joins it with spaces (words hold no spaces), so texts
+    with the same set of words share one key.  The result is persisted because every later
+    step reads it; a lost block is recomputed from its lineage.
+    """
+    words = F.array_sort(title_word_set(F.col(text)))
     return (
         titles.select(text)
         .where(F.col(text).isNotNull())
         .distinct()
-        .select(text, title_word_set(F.col(text)).alias("words"))
+        .select(text, words.alias("words"))
         .withColumn("n", F.size("words"))
         .where(F.col("n") > 0)
+        .withColumn("set_key", F.array_join("words", " "))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
 
@@ -35,53 +47,86 @@ def _ceil_times(n, threshold: float):
     return F.ceil(n * F.lit(threshold) - F.lit(1e-9)).cast("int")
 
 
-def similar_pairs(sets: DataFrame, threshold: float = 0.8, text: str = "title") -> DataFrame:
-    """All pairs with word-set Jaccard >= ``threshold``: ``a, b, similarity`` with ``a < b``."""
+def set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs of distinct word sets with Jaccard >= ``threshold``: ``wa, wb, similarity``, ``wa < wb``.
+
+    ``sets`` has one row per distinct word set: ``set_key``, its sorted ``words`` and size ``n``.
+    Returns ``ka, kb, similarity`` over set keys with ``ka < kb``.
+    """
     freq = sets.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("df"))
-    tokens = sets.select(text, "n", F.posexplode("words").alias("_i", "w")).join(freq, "w")
-    ordered = tokens.groupBy(text, "n").agg(F.array_sort(F.collect_list(F.struct("df", "w"))).alias("_ord"))
-    # Words per set are bounded by the title's length, so the collect above stays small.
+    tokens = sets.select("set_key", "n", F.explode("words").alias("w")).join(freq, "w")
+    # Words per set are bounded by a title's length, so this collect stays small.
+    ordered = tokens.groupBy("set_key", "n").agg(F.array_sort(F.collect_list(F.struct("df", "w"))).alias("_ord"))
     prefix_len = F.col("n") - _ceil_times(F.col("n"), threshold) + 1
-    prefixes = ordered.select(
-        text, "n", F.explode(F.slice("_ord", 1, prefix_len)).alias("_p")
-    ).select(text, "n", F.col("_p.w").alias("w"))
-    left = prefixes.alias("l")
-    right = prefixes.alias("r")
+    prefixes = ordered.select("set_key", "n", F.explode(F.slice("_ord", 1, prefix_len)).alias("_p")).select(
+        F.col("set_key").alias("words"), "n", F.col("_p.w").alias("w")
+    )
+    left, right = prefixes.alias("l"), prefixes.alias("r")
     cand = (
         left.join(
             right,
             (F.col("l.w") == F.col("r.w"))
-            & (F.col(f"l.{text}") < F.col(f"r.{text}"))
+            & (F.col("l.words") < F.col("r.words"))
             & (F.col("r.n") >= _ceil_times(F.col("l.n"), threshold))
             & (F.col("l.n") >= _ceil_times(F.col("r.n"), threshold)),
         )
-        .select(F.col(f"l.{text}").alias("a"), F.col(f"r.{text}").alias("b"))
+        .select(F.col("l.words").alias("ka"), F.col("r.words").alias("kb"))
         .distinct()
     )
-    ws = sets.select(text, "words")
-    verified = (
-        cand.join(ws.withColumnRenamed(text, "a").withColumnRenamed("words", "wa"), "a")
-        .join(ws.withColumnRenamed(text, "b").withColumnRenamed("words", "wb"), "b")
-        .select(
-            "a",
-            "b",
-            (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))).alias("similarity"),
-        )
+    arrays = sets.select("set_key", "words")
+    with_words = cand.join(arrays.toDF("ka", "wa"), "ka").join(arrays.toDF("kb", "wb"), "kb")
+    sim = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
+    return with_words.select("ka", "kb", sim.alias("similarity")).where(F.col("similarity") >= F.lit(threshold) - F.lit(1e-12))
+
+
+def similar_pairs(titled: DataFrame, threshold: float = 0.8, text: str = "title") -> DataFrame:
+    """All pairs of texts with word-set Jaccard >= ``threshold``: ``a, b, similarity``, ``a < b``.
+
+    ``titled`` is the output of ``word_sets``.  Texts sharing one word set pair with each other
+    at similarity 1; texts of two similar sets pair through their sets.
+    """
+    sets = titled.select("set_key", "words", "n").dropDuplicates(["set_key"])
+    pairs = set_pairs(sets, threshold)
+    t = titled.select(F.col(text).alias("_t"), "set_key")
+    same = (
+        t.alias("x")
+        .join(t.alias("y"), (F.col("x.set_key") == F.col("y.set_key")) & (F.col("x._t") < F.col("y._t")))
+        .select(F.col("x._t").alias("a"), F.col("y._t").alias("b"), F.lit(1.0).alias("similarity"))
+    )
+    across = (
+        pairs.join(t.toDF("ta", "ka"), "ka")
+        .join(t.toDF("tb", "kb"), "kb")
+        .select(F.least("ta", "tb").alias("a"), F.greatest("ta", "tb").alias("b"), "similarity")
     )
-    return verified.where(F.col("similarity") >= F.lit(threshold) - F.lit(1e-12))
+    return same.unionByName(across)
+
+
+def text_clusters(titled: DataFrame, threshold: float = 0.8, text: str = "title") -> DataFrame:
+    """Connected components of texts linked by chains of similar word sets: ``text, component``.
+
+    Components are found over distinct word sets, so texts that share a set are never paired.
+    """
+    sets = titled.select("set_key", "words", "n").dropDuplicates(["set_key"])
+    edges = set_pairs(sets, threshold).select(F.col("ka").alias("a"), F.col("kb").alias("b"))
+    comp = connected_components(sets.select(F.col("set_key").alias("node")), edges)
+    return titled.select(text, "set_key").join(comp.withColumnRenamed("node", "set_key"), "set_key").select(text, "component")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """Label every node with the least node of its component: ``node, component``.
 
-    Min-label propagation over undirected ``edges`` (``a, b``) until no label changes.  Each
-    round's labels are checkpointed to the shared folder so lineage stays short.
+    Min-label propagation over undirected ``edges`` (``a, b``) until no label changes.  The
+    edges are materialized once, and each round's labels are checkpointed to the shared folder
+    so lineage stays short.  Rounds grow with the longest chain of near-copies, not with data.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    both = (
+        edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+        .checkpoint()
     )
     labels = nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).checkpoint()
+    rounds = 0
     while True:
         incoming = both.join(labels.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(
             F.min("label").alias("_in")
@@ -91,8 +136,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
         ).checkpoint()
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.drop("_old")
+        rounds += 1
         if changed == 0:
             break
+    _log.info("connected components converged after %d rounds", rounds)
     return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
 
 
