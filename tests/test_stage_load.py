@@ -122,3 +122,17 @@ def test_news_table_load_matches_reference(spark, sf001):
     assert all(r["rows_parsed"] == r["rows_loaded"] + r["errors"] for r in per_file)
     quarantined = sl.load_rejects_quarantine(spark, sf001).count()
     assert quarantined == want_errors
+
+
+def test_header_drift_lists_headerless_and_empty_files(spark, sf001):
+    files = read_table(spark, sf001, "stage_files").collect()
+    want = set()
+    for f in files:
+        if not CSV_NAME.fullmatch(f["path"]):
+            continue
+        rows = parse_file(f["path"], bytes(f["content"]))
+        first = rows[0] if rows else None
+        if first is None or (first["title"], first["source"], first["publishedAt"], first["url"]) != ("title", "source", "publishedAt", "url"):
+            want.add((f["path"], len(rows)))
+    got = {(r["file"], r["records"]) for r in sl.header_drift(spark, sf001).collect()}
+    assert got == want

@@ -105,13 +105,14 @@ def sessions(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFr
 
 
 def value_changes(
-    events: DataFrame, key: str, order: list[str], value: str, ts: str, bucket_us: int = 3_600_000_000
+    events: DataFrame, key: str, order: list[str], value: str, ts: str, bucket_us: int = 60_000_000
 ) -> DataFrame:
     """The events of each key where ``value`` differs from the previous event's, plus the first.
 
     Events are ordered per key by ``order`` (whose first column is the time ``ts``).  Each key's
-    events are split into time buckets; the previous event of a bucket's first event is the last
-    event of the key's previous non-empty bucket.  Columns: ``key, order..., value``.
+    events are split into one-minute buckets, so the per-row window of one task holds at most a
+    minute of one key; the previous event of a bucket's first event is the last event of the
+    key's previous non-empty bucket.  Columns: ``key, order..., value``.
     """
     b = events.select(key, *order, value).withColumn("_b", _bucket(utc_micros(F.col(ts)), bucket_us))
     w = Window.partitionBy(key, "_b").orderBy(*order)

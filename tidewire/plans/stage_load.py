@@ -172,3 +172,61 @@ SELECT t.table_name, f.path, CASE
 FROM f, t
 UNION ALL
 SELECT DISTINCT table_name, path, 'gone' AS state FROM l WHERE path NOT IN (SELECT path FROM stage_files)"""
+
+
+def ledger_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: ledger entries, entries written more than once, entries for an older version
+    of a file still in the stage, and entries whose file is gone.
+
+    Columns: ``table_name, entries, repeated, stale, gone``.
+    """
+    ledger = read_table(spark, data_dir, "load_ledger")
+    files = _files(spark, data_dir).select("path", F.col("length").alias("_len"), F.col("modificationTime").alias("_mt"))
+    copies = ledger.groupBy("table_name", *FILE_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    judged = copies.join(files, "path", "left").select(
+        "table_name",
+        "_n",
+        F.col("_len").isNull().alias("_gone"),
+        (F.col("_len").isNotNull() & ((F.col("_len") != F.col("length")) | (F.col("_mt") != F.col("modificationTime")))).alias("_stale"),
+    )
+    return judged.groupBy("table_name").agg(
+        F.sum("_n").alias("entries"),
+        F.sum(F.when(F.col("_n") > 1, F.col("_n") - 1).otherwise(0)).cast("bigint").alias("repeated"),
+        F.sum(F.when(F.col("_stale"), F.col("_n")).otherwise(0)).cast("bigint").alias("stale"),
+        F.sum(F.when(F.col("_gone"), F.col("_n")).otherwise(0)).cast("bigint").alias("gone"),
+    )
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching stage files whose first record is not the standard header.
+
+    Columns: ``file, records, first_title, first_source, first_publishedAt, first_url``; files
+    with no records are listed with zero records.
+    """
+    rows = read_stage_rows(_files(spark, data_dir))
+    first = rows.groupBy("file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min(F.struct("record_no", *ARTICLE_FIELDS)).alias("_f"),
+    )
+    listed = matching_files(_files(spark, data_dir)).select(F.col("path").alias("file"))
+    joined = listed.join(first, "file", "left")
+    header_ok = F.coalesce(
+        (F.col("_f.title") == "title") & (F.col("_f.source") == "source") & (F.col("_f.publishedAt") == "publishedAt") & (F.col("_f.url") == "url"),
+        F.lit(False),
+    )
+    return joined.where(~header_ok).select(
+        "file",
+        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+        F.col("_f.title").alias("first_title"),
+        F.col("_f.source").alias("first_source"),
+        F.col("_f.publishedAt").alias("first_publishedAt"),
+        F.col("_f.url").alias("first_url"),
+    )
+
+
+LEDGER_HEALTH_SQL = """
+SELECT c.table_name, sum(c.n) AS entries, sum(CASE WHEN c.n > 1 THEN c.n - 1 ELSE 0 END) AS repeated,
+  sum(CASE WHEN f.path IS NOT NULL AND (f.length <> c.length OR f."modificationTime" <> c."modificationTime") THEN c.n ELSE 0 END) AS stale,
+  sum(CASE WHEN f.path IS NULL THEN c.n ELSE 0 END) AS gone
+FROM (SELECT table_name, path, length, "modificationTime", count(*) AS n FROM load_ledger GROUP BY ALL) c
+LEFT JOIN stage_files f USING (path) GROUP BY c.table_name"""
