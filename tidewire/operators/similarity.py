@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import title_word_set
-from tidewire.workspace import ensure_checkpoint_dir
+from tidewire.workspace import new_run_dir
 
 _log = logging.getLogger(__name__)
 
@@ -58,21 +58,29 @@ def set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Words per set are bounded by a title's length, so this collect stays small.
     ordered = tokens.groupBy("set_key", "n").agg(F.array_sort(F.collect_list(F.struct("df", "w"))).alias("_ord"))
     prefix_len = F.col("n") - _ceil_times(F.col("n"), threshold) + 1
-    prefixes = ordered.select("set_key", "n", F.explode(F.slice("_ord", 1, prefix_len)).alias("_p")).select(
-        F.col("set_key").alias("words"), "n", F.col("_p.w").alias("w")
+    prefixes = ordered.select("set_key", "n", F.posexplode(F.slice("_ord", 1, prefix_len)).alias("_i", "_p")).select(
+        F.col("set_key").alias("words"), "n", F.col("_p.w").alias("w"), (F.col("_i") + 1).alias("pos")
     )
     left, right = prefixes.alias("l"), prefixes.alias("r")
-    cand = (
-        left.join(
-            right,
-            (F.col("l.w") == F.col("r.w"))
-            & (F.col("l.words") < F.col("r.words"))
-            & (F.col("r.n") >= _ceil_times(F.col("l.n"), threshold))
-            & (F.col("l.n") >= _ceil_times(F.col("r.n"), threshold)),
-        )
-        .select(F.col("l.words").alias("ka"), F.col("r.words").alias("kb"))
-        .distinct()
+    matches = left.join(
+        right,
+        (F.col("l.w") == F.col("r.w"))
+        & (F.col("l.words") < F.col("r.words"))
+        & (F.col("r.n") >= _ceil_times(F.col("l.n"), threshold))
+        & (F.col("l.n") >= _ceil_times(F.col("r.n"), threshold)),
+    ).select(
+        F.col("l.words").alias("ka"),
+        F.col("r.words").alias("kb"),
+        F.col("l.n").alias("na"),
+        F.col("r.n").alias("nb"),
+        F.struct(F.col("l.pos").alias("i"), F.col("r.pos").alias("j")).alias("_at"),
     )
+    # Positional filter: words before a pair's first shared word are in only one of the sets,
+    # so the overlap is at most 1 + min(na - i, nb - j) for that word's positions i and j.
+    first = matches.groupBy("ka", "kb", "na", "nb").agg(F.min("_at").alias("_f"))
+    needed = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("na") + F.col("nb")) - F.lit(1e-9))
+    bound = F.least(F.col("na") - F.col("_f.i"), F.col("nb") - F.col("_f.j")) + 1
+    cand = first.where(bound >= needed).select("ka", "kb")
     arrays = sets.select("set_key", "words")
     with_words = cand.join(arrays.toDF("ka", "wa"), "ka").join(arrays.toDF("kb", "wb"), "kb")
     sim = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
@@ -116,28 +124,34 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
     """Label every node with the least node of its component: ``node, component``.
 
     Min-label propagation over undirected ``edges`` (``a, b``) until no label changes.  The
-    edges are materialized once, and each round's labels are checkpointed to the shared folder
-    so lineage stays short.  Rounds grow with the longest chain of near-copies, not with data.
+    edges and each round's labels are written as tables in a run folder under the shared
+    checkpoint folder, which cuts the lineage and computes every round once.  Rounds grow with
+    the longest chain of near-copies, not with the data size.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = (
-        edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .checkpoint()
-    )
-    labels = nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).checkpoint()
+    spark = nodes.sparkSession
+    root = new_run_dir(spark, "components")
+    edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    ).write.parquet(f"{root}/edges")
+    both = spark.read.parquet(f"{root}/edges")
+    nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).write.parquet(f"{root}/round=0")
+    labels = spark.read.parquet(f"{root}/round=0")
     rounds = 0
     while True:
         incoming = both.join(labels.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(
             F.min("label").alias("_in")
         )
         updated = labels.join(incoming, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label"), F.col("label").alias("_old")
-        ).checkpoint()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
+            "v",
+            F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label"),
+            (F.col("_in") < F.col("label")).alias("_changed"),
+        )
         rounds += 1
-        if changed == 0:
+        path = f"{root}/round={rounds}"
+        updated.write.parquet(path)
+        written = spark.read.parquet(path)
+        labels = written.drop("_changed")
+        if written.where(F.col("_changed")).limit(1).count() == 0:
             break
     _log.info("connected components converged after %d rounds", rounds)
     return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
