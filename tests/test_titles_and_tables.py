@@ -125,3 +125,40 @@ def test_refresh_run_is_idempotent(spark, odd):
     assert first == second
     summaries = spark.read.parquet(f"{ws}/tables/summary").orderBy("load_id").collect()
     assert summaries[-1]["files_processed"] == 0
+
+
+def test_report_fails_without_url_key(spark):
+    from tidewire.sources.snapshots import require_key
+
+    # Made-up snapshot lines that never name a url.
+    lines = spark.createDataFrame([('{"title": "a"}',), ('{"Title": "b", "source": "s"}',)], "line STRING")
+    import pytest
+
+    with pytest.raises(ValueError):
+        require_key(lines, "url")
+    require_key(spark.createDataFrame([('{"URL": null}',)], "line STRING"), "url")
+
+
+def test_report_fails_on_key_collision(spark):
+    import pytest
+
+    from tidewire.sources.snapshots import parse_snapshot_lines
+
+    # Made-up line whose keys collide once lower-cased.
+    lines = spark.createDataFrame([("f", 1, '{"url": "a", "URL": "b"}')], "file STRING, line_no BIGINT, line STRING")
+    with pytest.raises(Exception):
+        parse_snapshot_lines(lines).collect()
+
+
+def test_jsonl_files_read_with_line_numbers(spark):
+    from tidewire.sources.snapshots import parse_snapshot_lines, read_jsonl
+    from tidewire.workspace import new_run_dir
+
+    folder = new_run_dir(spark, "test_jsonl")
+    # Made-up snapshot files: key case differs between files, one line repeats.
+    spark.createDataFrame(
+        [('{"title": "a", "url": "u1"}\n{"title": "a", "url": "u1"}',), ('{"Title": "b", "URL": "u2", "publishedAt": "x"}',)],
+        "value STRING",
+    ).repartition(2).write.text(folder)
+    rows = parse_snapshot_lines(read_jsonl(spark, folder)).collect()
+    assert sorted((r["line_no"], r["title"], r["url"]) for r in rows) == [(1, "a", "u1"), (1, "b", "u2"), (2, "a", "u1")]

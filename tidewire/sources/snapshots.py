@@ -30,15 +30,24 @@ def parse_snapshot_lines(lines: DataFrame, line_col: str = "line", keep: tuple[s
     )
 
 
+def require_key(lines: DataFrame, key: str = "url", line_col: str = "line") -> None:
+    """Raise unless some snapshot line has ``key`` (any case), as a join on it needs."""
+    keys = F.transform(F.json_object_keys(F.col(line_col)), lambda k: F.lower(k))
+    if lines.where(F.array_contains(keys, key)).limit(1).count() == 0:
+        raise ValueError(f"the snapshot has no {key!r} column")
+
+
 def read_jsonl(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read JSON-lines files as ``file, line_no, line`` rows.
 
-    Line numbers come from each file's own order; the whole file is one record set, so no
-    line is split across tasks.
+    Line numbers count the physical lines of each file; blank lines are skipped.  Each file is
+    read whole, so numbering never depends on how files are split into tasks.
     """
-    text = spark.read.option("wholetext", "true").text(paths).select(
+    text = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value")
     )
-    return text.select(
-        "file", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("pos", "line")
-    ).select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return (
+        text.select("file", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
+        .where(F.trim(F.col("line")) != "")
+        .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    )
