@@ -10,7 +10,6 @@ words, the join groups stay small even when some words occur in a large share of
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -155,8 +154,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
             break
     _log.info("connected components converged after %d rounds", rounds)
     return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
-
-
-def min_prefix_length(n: int, threshold: float) -> int:
-    """Prefix length for a set of ``n`` words at Jaccard ``threshold``."""
-    return n - math.ceil(threshold * n) + 1

@@ -9,7 +9,6 @@ repeated action calls the API again.
 
 from __future__ import annotations
 
-import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -19,7 +18,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
 
 # Task code of this module is shipped by value, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -93,11 +91,3 @@ def save_answers(answers: DataFrame, path: str) -> DataFrame:
     """Write fetched answers once and return them read back, so later steps never refetch."""
     answers.write.mode("errorifexists").parquet(path)
     return answers.sparkSession.read.parquet(path)
-
-
-def answer_status(body_json: str | None) -> str | None:
-    """The ``status`` field of an answer body, for logging."""
-    try:
-        return json.loads(body_json).get("status") if body_json else None
-    except (ValueError, AttributeError):
-        return None

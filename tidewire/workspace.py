@@ -22,14 +22,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point RDD/Dataset checkpoints at the shared folder (used to cut long lineages)."""
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return root
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/tidewire/{job}/run-{uuid.uuid4().hex}"
