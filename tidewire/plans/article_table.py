@@ -24,6 +24,7 @@ def daily_counts(articles: DataFrame) -> DataFrame:
 
 
 def source_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher and publication day: rows of the article table and distinct urls."""
     return daily_counts(_articles(spark, data_dir))
 
 
@@ -74,6 +75,7 @@ def enrich_sources(articles: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def source_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article row with its publisher's description from the source directory."""
     return enrich_sources(_articles(spark, data_dir), read_table(spark, data_dir, "news_sources"))
 
 
@@ -131,6 +133,7 @@ def latest_per_url(articles: DataFrame) -> DataFrame:
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per url of the article table: its latest published version and its row count."""
     return latest_per_url(_articles(spark, data_dir))
 
 

@@ -132,6 +132,7 @@ def file_changes(files: DataFrame, ledger: DataFrame, tables: tuple[str, ...] =
 
 
 def stage_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, each matching stage file as new, changed or loaded, and ledger files gone."""
     return file_changes(_files(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
 
 
