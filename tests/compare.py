@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets of rows."""
+"""Compare a Spark result with a DuckDB statement of the same result, as multisets of rows."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def compare(spark_df, data_dir: str, sql: str) -> tuple[bool, str]:
     names, ref = duckdb_rows(data_dir, sql)
     missing_cols = [c for c in cols if c not in names]
     if missing_cols:
-        return False, f"reference lacks columns {missing_cols}"
+        return False, f"the statement lacks columns {missing_cols}"
     pick = [names.index(c) for c in cols]
     want = normalized([tuple(r[i] for i in pick) for r in ref])
     if got == want:
@@ -77,4 +77,4 @@ def compare(spark_df, data_dir: str, sql: str) -> tuple[bool, str]:
     gs, ws = set(got), set(want)
     extra = [r for r in got if r not in ws][:3]
     lack = [r for r in want if r not in gs][:3]
-    return False, f"spark {len(got)} rows, reference {len(want)}; only spark: {extra}; only reference: {lack}"
+    return False, f"spark {len(got)} rows, DuckDB {len(want)}; only in Spark: {extra}; only in DuckDB: {lack}"

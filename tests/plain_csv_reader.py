@@ -1,4 +1,4 @@
-"""A plain-Python reading of the stage's load dialect, used as the brute-force reference."""
+"""A plain-Python reading of the stage's load dialect, used as the brute-force check."""
 
 from __future__ import annotations
 

@@ -24,7 +24,7 @@ def _expected_load(spark, d, table_name):
     """Accepted rows of the stage files new for ``table_name``, read by the brute-force reader."""
     import re
 
-    from tests.stage_reference import load_time, parse_file
+    from tests.plain_csv_reader import load_time, parse_file
 
     ledger = read_table(spark, d, "load_ledger").where(F.col("table_name") == table_name).collect()
     known = {(r["path"], r["length"], r["modificationTime"]) for r in ledger}

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.stage_reference import load_time, parse_file
+from tests.plain_csv_reader import load_time, parse_file
 from tidewire.operators.loading import NEWS_TABLE, TableStore, create_tables, load_stage
 from tidewire.plans import stage_load as sl
 from tidewire.sources.catalog import read_table
@@ -31,7 +31,7 @@ def _key(r):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_rows_match_reference_reader(spark, folder):
+def test_parse_rows_match_plain_reader(spark, folder):
     from tests.conftest import data_root
 
     d = f"{data_root()}/{folder}"
@@ -100,7 +100,7 @@ def test_stage_without_files_fails(spark):
         load_stage(spark, _edge_files(spark).limit(0), store, NEWS_TABLE)
 
 
-def test_news_table_load_matches_reference(spark, sf001):
+def test_news_table_load_matches_plain_reader(spark, sf001):
     outcome = sl.run_load(spark, sf001, NEWS_TABLE)
     ledger = read_table(spark, sf001, "load_ledger").where(F.col("table_name") == NEWS_TABLE).collect()
     known = {(r["path"], r["length"], r["modificationTime"]) for r in ledger}
