@@ -54,3 +54,15 @@ def test_value_kinds(spark):
     values = [None, b"", b"\xff\xfe", b"{bad", b"[1]", b"null", b'"s"', b'{"title": 1}']
     got = _one(spark, value_kind(F.col("v")), values, "v BINARY")
     assert got == ["null", "empty", "malformed", "malformed", "not_object", "not_object", "not_object", "object"]
+
+
+def test_kafka_subscription_options():
+    from tidewire.sources.topic import kafka_stream_options
+
+    opts = kafka_stream_options("broker:9092")
+    assert opts == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "news.headlines",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+    }

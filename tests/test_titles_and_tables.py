@@ -77,6 +77,13 @@ def test_category_model_beats_threshold(spark, sf001):
 
 
 def test_compaction_keeps_the_row_bag(spark, odd):
+    from tidewire.operators.compaction import compact_stage, current_stage_folder
+
+    root = new_run_dir(spark, "test_compaction")
+    assert current_stage_folder(spark, root) is None
+    rows = sl.stage_parse_rows(spark, odd).select("title", "source", "publishedAt", "url")
+    compact_stage(spark, rows.where("title <> 'title' or title is null"), root, 1)
+    assert current_stage_folder(spark, root).startswith(root)
     back = Counter(map(tuple, sl.stage_compaction(spark, odd).collect()))
     rows = sl.stage_parse_rows(spark, odd).select("title", "source", "publishedAt", "url").collect()
     header = ("title", "source", "publishedAt", "url")

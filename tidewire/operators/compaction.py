@@ -32,3 +32,12 @@ def compact_stage(
     spark.createDataFrame([(folder,)], "current STRING").coalesce(1).write.mode("overwrite").text(f"{out_root}/CURRENT")
     back = read_stage_rows(list_stage(spark, folder))
     return back.where(~is_header()).select(*ARTICLE_FIELDS)
+
+
+def current_stage_folder(spark: SparkSession, out_root: str) -> str | None:
+    """The compacted folder that the ``CURRENT`` marker names, or None before any compaction."""
+    marker = f"{out_root}/CURRENT"
+    if not has_data(spark, marker):
+        return None
+    rows = spark.read.text(marker).collect()
+    return rows[0]["value"] if rows else None
