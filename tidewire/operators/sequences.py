@@ -62,15 +62,19 @@ def behind_running_max(
     )
 
 
-def silences(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFrame:
-    """Pairs of consecutive event times of a key more than ``gap_us`` apart.
+def bucket_summary(events: DataFrame, keys: list[str], ts: str, width_us: int) -> DataFrame:
+    """Per key and ``width_us``-wide time bucket: first and last time and the event count.
 
-    Two consecutive times inside one ``gap_us``-wide bucket are less than ``gap_us`` apart, so
-    a long gap can only lie between the last time of one non-empty bucket and the first time
-    of the next.  Columns: ``keys, silent_from, silent_to``.
+    Columns: ``keys, _b, _lo, _hi, _n``.  Works on batch and streaming DataFrames; in a stream
+    the summaries are kept in state, so late events still land in their bucket.
     """
-    b = events.select(*keys, F.col(ts).alias("_ts")).withColumn("_b", _bucket(utc_micros(F.col("_ts")), gap_us))
-    summary = b.groupBy(*keys, "_b").agg(F.min("_ts").alias("_lo"), F.max("_ts").alias("_hi"))
+    b = events.select(*keys, F.col(ts).alias("_ts")).withColumn("_b", _bucket(utc_micros(F.col("_ts")), width_us))
+    return b.groupBy(*keys, "_b").agg(F.min("_ts").alias("_lo"), F.max("_ts").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+
+
+def silences_from_summary(summary: DataFrame, keys: list[str], gap_us: int) -> DataFrame:
+    """Gaps of more than ``gap_us`` between consecutive event times, from ``bucket_summary`` rows
+    built with a width of at most ``gap_us``.  Columns: ``keys, silent_from, silent_to``."""
     w = Window.partitionBy(*keys).orderBy("_b")
     return (
         summary.withColumn("silent_from", F.lag("_hi").over(w))
@@ -79,23 +83,25 @@ def silences(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFr
     )
 
 
-def sessions(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFrame:
-    """Bursts of a key's events, each at most ``gap_us`` after the previous one.
+def silences(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFrame:
+    """Pairs of consecutive event times of a key more than ``gap_us`` apart.
 
-    Columns: ``keys, session_start, session_end, records``; ``session_end`` is the last time
-    plus the gap.  Events inside one ``gap_us``-wide bucket always share a session, so the
-    chaining runs over per-bucket summaries.
+    Two consecutive times inside one ``gap_us``-wide bucket are less than ``gap_us`` apart, so
+    a long gap can only lie between the last time of one non-empty bucket and the first time
+    of the next.  Columns: ``keys, silent_from, silent_to``.
+    """
+    return silences_from_summary(bucket_summary(events, keys, ts, gap_us), keys, gap_us)
+
+
+def sessions_from_summary(summary: DataFrame, keys: list[str], gap_us: int) -> DataFrame:
+    """Sessions from ``bucket_summary`` rows built with a width of at most ``gap_us``.
+
+    Columns: ``keys, session_start, session_end, records``.
     """
-    b = events.select(*keys, F.col(ts).alias("_ts")).withColumn("_b", _bucket(utc_micros(F.col("_ts")), gap_us))
-    summary = b.groupBy(*keys, "_b").agg(
-        F.min("_ts").alias("_lo"), F.max("_ts").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
     w = Window.partitionBy(*keys).orderBy("_b")
     starts = summary.withColumn(
         "_new",
-        F.coalesce(
-            (utc_micros(F.col("_lo")) - utc_micros(F.lag("_hi").over(w)) > gap_us).cast("int"), F.lit(1)
-        ),
+        F.coalesce((utc_micros(F.col("_lo")) - utc_micros(F.lag("_hi").over(w)) > gap_us).cast("int"), F.lit(1)),
     ).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return starts.groupBy(*keys, "_sid").agg(
         F.min("_lo").alias("session_start"),
@@ -104,6 +110,16 @@ def sessions(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFr
     ).drop("_sid")
 
 
+def sessions(events: DataFrame, keys: list[str], ts: str, gap_us: int) -> DataFrame:
+    """Bursts of a key's events, each at most ``gap_us`` after the previous one.
+
+    Columns: ``keys, session_start, session_end, records``; ``session_end`` is the last time
+    plus the gap.  Events inside one ``gap_us``-wide bucket always share a session, so the
+    chaining runs over per-bucket summaries.
+    """
+    return sessions_from_summary(bucket_summary(events, keys, ts, gap_us), keys, gap_us)
+
+
 def value_changes(
     events: DataFrame, key: str, order: list[str], value: str, ts: str, bucket_us: int = 60_000_000
 ) -> DataFrame:
