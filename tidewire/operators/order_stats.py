@@ -19,13 +19,21 @@ def lower_median(df: DataFrame, keys: list[str], value: str, accuracy: int = ACC
 
     Columns: ``keys, n, median, min, max``.
     """
+    return rank_quantile(df, keys, value, 0.5, accuracy).withColumnRenamed("quantile", "median")
+
+
+def rank_quantile(df: DataFrame, keys: list[str], value: str, q: float, accuracy: int = ACCURACY) -> DataFrame:
+    """Per group: ``n``, ``quantile`` (the value at rank ceil(q * n), exactly), ``min``, ``max``.
+
+    Columns: ``keys, n, quantile, min, max``.
+    """
     margin = 2.0 / accuracy
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("_v").alias("min"),
         F.max("_v").alias("max"),
-        F.percentile_approx("_v", [max(0.5 - margin, 0.0), min(0.5 + margin, 1.0)], accuracy).alias("_br"),
+        F.percentile_approx("_v", [max(q - margin, 0.0), min(q + margin, 1.0)], accuracy).alias("_br"),
     )
     bracket = stats.select(*keys, F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi"))
     counted = (
@@ -37,9 +45,9 @@ def lower_median(df: DataFrame, keys: list[str], value: str, accuracy: int = ACC
     )
     running = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
     ranked = counted.withColumn("_cum", F.sum("_c").over(running)).join(
-        stats.select(*keys, F.ceil(F.col("n") / 2).alias("_r")), keys
+        stats.select(*keys, F.greatest(F.ceil(F.col("n") * F.lit(q) - F.lit(1e-9)), F.lit(1)).alias("_r")), keys
     )
-    medians = ranked.where(F.col("_v").isNotNull() & (F.col("_cum") >= F.col("_r"))).groupBy(*keys).agg(
-        F.min("_v").alias("median")
+    picked = ranked.where(F.col("_v").isNotNull() & (F.col("_cum") >= F.col("_r"))).groupBy(*keys).agg(
+        F.min("_v").alias("quantile")
     )
-    return stats.drop("_br").join(medians, keys, "left").select(*keys, "n", "median", "min", "max")
+    return stats.drop("_br").join(picked, keys, "left").select(*keys, "n", "quantile", "min", "max")

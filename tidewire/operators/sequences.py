@@ -142,3 +142,20 @@ def value_changes(
     both = firsts.unionByName(rest)
     changed = F.col("_prev").isNull() | (F.col("_prev") != F.col(value))
     return both.where(changed).select(key, *order, value)
+
+
+def consecutive_gaps(events: DataFrame, key: str, ts: str, bucket_us: int = 60_000_000) -> DataFrame:
+    """The time from each event to the previous event of its key, in microseconds.
+
+    Every event but a key's first gives one row: ``key, gap_us``.  Events are cut into
+    one-minute buckets per key; a bucket's first event takes the last time of the key's previous
+    non-empty bucket.
+    """
+    b = events.select(key, utc_micros(F.col(ts)).alias("_t")).withColumn("_b", _bucket(F.col("_t"), bucket_us))
+    w = Window.partitionBy(key, "_b").orderBy("_t")
+    local = b.withColumn("_prev", F.lag("_t").over(w)).withColumn("_rn", F.row_number().over(w))
+    summary = b.groupBy(key, "_b").agg(F.max("_t").alias("_hi"))
+    prev_bucket = summary.select(key, "_b", F.lag("_hi").over(Window.partitionBy(key).orderBy("_b")).alias("_prev_b"))
+    firsts = local.where(F.col("_rn") == 1).join(prev_bucket, [key, "_b"]).withColumn("_prev", F.col("_prev_b")).drop("_prev_b")
+    both = firsts.unionByName(local.where(F.col("_rn") > 1))
+    return both.where(F.col("_prev").isNotNull()).select(key, (F.col("_t") - F.col("_prev")).alias("gap_us"))

@@ -9,8 +9,8 @@ from tidewire.functions.messages import ARTICLE_FIELDS, KIND_OBJECT, value_kind,
 from tidewire.functions.text import canonical_url
 from tidewire.functions.timestamps import ntz_micros, published_at_form, utc_micros
 from tidewire.operators.articles import message_kinds, topic_articles
-from tidewire.operators.order_stats import lower_median
-from tidewire.operators.sequences import behind_running_max, offset_gaps, sessions, silences, value_changes
+from tidewire.operators.order_stats import lower_median, rank_quantile
+from tidewire.operators.sequences import behind_running_max, consecutive_gaps, offset_gaps, sessions, silences, value_changes
 from tidewire.operators.joins import join_small
 from tidewire.sources.catalog import read_table
 from tidewire.sources.topic import HEADLINES_TOPIC
@@ -180,6 +180,21 @@ def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher, how regularly its headlines arrive: gaps between consecutive records.
+
+    Columns: ``source, gaps, p50_s, p90_s, max_s``; a percentile is the gap at rank
+    ceil(q * gaps), exactly.  Publishers with a single record have no gaps and no row.
+    """
+    a = articles(spark, data_dir).where((F.col("topic") == HEADLINES_TOPIC) & F.col("source").isNotNull())
+    gaps = consecutive_gaps(a, "source", "timestamp").select("source", (F.col("gap_us") / F.lit(1_000_000.0)).alias("gap_s"))
+    p50 = rank_quantile(gaps, ["source"], "gap_s", 0.5)
+    p90 = rank_quantile(gaps, ["source"], "gap_s", 0.9).select("source", F.col("quantile").alias("p90_s"))
+    return p50.join(p90, "source").select(
+        "source", F.col("n").alias("gaps"), F.col("quantile").alias("p50_s"), "p90_s", F.col("max").alias("max_s")
+    )
+
+
 # Reference SQL (DuckDB) for these jobs, over views named after the tables.  Each states the
 # job's result independently of the Spark code, for tests.
 
@@ -294,3 +309,9 @@ FROM (SELECT *, lag(title) OVER (PARTITION BY url ORDER BY "timestamp", "partiti
       FROM topic_articles WHERE url IS NOT NULL AND title IS NOT NULL) t
 WHERE prev IS NULL OR prev <> title
 WINDOW w AS (PARTITION BY url ORDER BY "timestamp", "partition", "offset", topic)""")
+SOURCE_PUBLISH_CADENCE_SQL = _with_articles("""
+SELECT source, count(*) AS gaps, list_sort(list(g))[CAST(ceil(count(*) * 0.5) AS BIGINT)] AS p50_s,
+  list_sort(list(g))[CAST(ceil(count(*) * 0.9) AS BIGINT)] AS p90_s, max(g) AS max_s FROM (
+  SELECT source, (epoch_us("timestamp") - epoch_us(lag("timestamp") OVER (PARTITION BY source ORDER BY "timestamp"))) / 1000000.0 AS g
+  FROM topic_articles WHERE topic = 'news.headlines' AND source IS NOT NULL) x
+WHERE g IS NOT NULL GROUP BY source""")
