@@ -136,3 +136,21 @@ def test_header_drift_lists_headerless_and_empty_files(spark, sf001):
             want.add((f["path"], len(rows)))
     got = {(r["file"], r["records"]) for r in sl.header_drift(spark, sf001).collect()}
     assert got == want
+
+
+def test_stage_folder_reader_matches_content_parser(spark, odd):
+    import os
+
+    from tidewire.sources.stage import list_stage, read_stage_folder
+    from tidewire.workspace import new_run_dir
+
+    root = new_run_dir(spark, "test_stage_folder").removeprefix("file:")
+    for f in read_table(spark, odd, "stage_files").collect():
+        target = os.path.join(root, f["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(bytes(f["content"]))
+    by_reader = sorted(_key(r.asDict()) for r in read_stage_folder(spark, root).collect())
+    by_parser = sorted(_key(r.asDict()) for r in read_stage_rows(list_stage(spark, root)).collect())
+    assert by_reader == by_parser
+    assert len(by_parser) == sl.stage_parse_rows(spark, odd).count()

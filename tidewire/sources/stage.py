@@ -15,7 +15,7 @@ multi-line CSV read; stage files are micro-batch outputs of bounded size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.messages import ARTICLE_FIELDS
@@ -107,3 +107,30 @@ def is_header() -> Column:
         c = F.col(name) == F.lit(HEADER[name])
         cond = c if cond is None else (cond & c)
     return F.coalesce(cond, F.lit(False))
+
+
+def read_stage_folder(spark: SparkSession, stage_root: str, pattern: str = LOAD_PATTERN) -> DataFrame:
+    """Raw text rows of the matching files of a stage folder, read by Spark's CSV reader.
+
+    Gives the same rows as ``read_stage_rows`` over ``list_stage``, without holding a whole file
+    in one row: each file streams through one task (a multi-line CSV file cannot be split), and
+    record numbers follow the reader's order within the file.
+    """
+    listed = matching_files(list_stage(spark, stage_root).select("path", "length", "modificationTime"))
+    root = stage_root.rstrip("/")
+    paths = [f"{root}/{r['path']}" for r in listed.select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], "file STRING, record_no BIGINT, " + _FIELDS_DDL)
+    raw = (
+        spark.read.options(**CSV_FIELD_OPTIONS, multiLine="true", header="false", encoding="UTF-8")
+        .schema(_FIELDS_DDL)
+        .csv(paths)
+        .select(_relative_path(F.col("_metadata.file_path"), stage_root).alias("file"), *ARTICLE_FIELDS)
+        .withColumn("_seq", F.monotonically_increasing_id())
+    )
+    order = Window.partitionBy("file").orderBy("_seq")
+    return raw.select(
+        "file",
+        F.row_number().over(order).cast("bigint").alias("record_no"),
+        *[null_if_token(F.col(name)).alias(name) for name in ARTICLE_FIELDS],
+    )
