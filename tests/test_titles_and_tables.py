@@ -169,3 +169,14 @@ def test_jsonl_files_read_with_line_numbers(spark):
     ).repartition(2).write.text(folder)
     rows = parse_snapshot_lines(read_jsonl(spark, folder)).collect()
     assert sorted((r["line_no"], r["title"], r["url"]) for r in rows) == [(1, "a", "u1"), (1, "b", "u2"), (2, "a", "u1")]
+
+
+def test_components_of_a_long_chain(spark):
+    from tidewire.operators.similarity import connected_components
+
+    n = 200
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)] + [("x1",), ("x2",)], "node STRING")
+    edges = spark.createDataFrame([(f"n{i:04d}", f"n{i + 1:04d}") for i in range(n - 1)] + [("x1", "x2")], "a STRING, b STRING")
+    got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert all(got[f"n{i:04d}"] == "n0000" for i in range(n))
+    assert got["x1"] == got["x2"] == "x1"

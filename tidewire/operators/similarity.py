@@ -124,8 +124,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
 
     Min-label propagation over undirected ``edges`` (``a, b``) until no label changes.  The
     edges and each round's labels are written as tables in a run folder under the shared
-    checkpoint folder, which cuts the lineage and computes every round once.  Rounds grow with
-    the longest chain of near-copies, not with the data size.
+    checkpoint folder, which cuts the lineage and computes every round once.  With pointer
+    jumping the rounds grow with the logarithm of the longest chain of near-copies, not with
+    the data size.
     """
     spark = nodes.sparkSession
     root = new_run_dir(spark, "components")
@@ -140,10 +141,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
         incoming = both.join(labels.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(
             F.min("label").alias("_in")
         )
-        updated = labels.join(incoming, "v", "left").select(
+        stepped = labels.join(incoming, "v", "left").select(
+            "v", F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label"), F.col("label").alias("_old")
+        )
+        # Pointer jumping: a node also takes its label's label, which lies in the same component,
+        # so long chains shorten by half each round instead of by one edge.
+        hops = stepped.select(F.col("v").alias("label"), F.col("label").alias("_hop"))
+        updated = stepped.join(hops, "label", "left").select(
             "v",
-            F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label"),
-            (F.col("_in") < F.col("label")).alias("_changed"),
+            F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),
+            (F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))) < F.col("_old")).alias("_changed"),
         )
         rounds += 1
         path = f"{root}/round={rounds}"
