@@ -61,25 +61,24 @@ def set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.col("set_key").alias("words"), "n", F.col("_p.w").alias("w"), (F.col("_i") + 1).alias("pos")
     )
     left, right = prefixes.alias("l"), prefixes.alias("r")
-    matches = left.join(
-        right,
-        (F.col("l.w") == F.col("r.w"))
-        & (F.col("l.words") < F.col("r.words"))
-        & (F.col("r.n") >= _ceil_times(F.col("l.n"), threshold))
-        & (F.col("l.n") >= _ceil_times(F.col("r.n"), threshold)),
-    ).select(
-        F.col("l.words").alias("ka"),
-        F.col("r.words").alias("kb"),
-        F.col("l.n").alias("na"),
-        F.col("r.n").alias("nb"),
-        F.struct(F.col("l.pos").alias("i"), F.col("r.pos").alias("j")).alias("_at"),
+    # Positional filter: the words of a set before a shared word at positions i and j are
+    # outside the other set's earlier words, so the overlap is at most 1 + min(na - i, nb - j).
+    # The bound only falls for later shared words, so testing each match on its own keeps
+    # exactly the pairs whose first shared word passes.
+    needed = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("l.n") + F.col("r.n")) - F.lit(1e-9))
+    bound = F.least(F.col("l.n") - F.col("l.pos"), F.col("r.n") - F.col("r.pos")) + 1
+    cand = (
+        left.join(
+            right,
+            (F.col("l.w") == F.col("r.w"))
+            & (F.col("l.words") < F.col("r.words"))
+            & (F.col("r.n") >= _ceil_times(F.col("l.n"), threshold))
+            & (F.col("l.n") >= _ceil_times(F.col("r.n"), threshold))
+            & (bound >= needed),
+        )
+        .select(F.col("l.words").alias("ka"), F.col("r.words").alias("kb"))
+        .distinct()
     )
-    # Positional filter: words before a pair's first shared word are in only one of the sets,
-    # so the overlap is at most 1 + min(na - i, nb - j) for that word's positions i and j.
-    first = matches.groupBy("ka", "kb", "na", "nb").agg(F.min("_at").alias("_f"))
-    needed = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("na") + F.col("nb")) - F.lit(1e-9))
-    bound = F.least(F.col("na") - F.col("_f.i"), F.col("nb") - F.col("_f.j")) + 1
-    cand = first.where(bound >= needed).select("ka", "kb")
     arrays = sets.select("set_key", "words")
     with_words = cand.join(arrays.toDF("ka", "wa"), "ka").join(arrays.toDF("kb", "wb"), "kb")
     sim = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
