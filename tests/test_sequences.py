@@ -106,3 +106,22 @@ def test_value_changes_and_gaps_across_buckets(spark):
         times = sorted(_us(ts) for q, _, ts, _ in rows if q == p)
         want_gaps += [(p, b - a) for a, b in zip(times, times[1:])]
     assert gaps == sorted(want_gaps)
+
+
+def test_rank_quantile_with_a_coarse_sketch(spark):
+    import math
+
+    from tidewire.operators.order_stats import rank_quantile
+
+    rng = random.Random(3)
+    # Made-up values with heavy ties and one very large group.
+    rows = [("big", float(rng.choice(range(50)))) for _ in range(5000)] + [
+        (f"g{i % 7}", rng.random()) for i in range(700)
+    ]
+    df = spark.createDataFrame(rows, "k STRING, v DOUBLE")
+    for q in (0.5, 0.9, 0.01):
+        got = {r["k"]: (r["n"], r["quantile"]) for r in rank_quantile(df, ["k"], "v", q, accuracy=50).collect()}
+        for key in {k for k, _ in rows}:
+            values = sorted(v for k, v in rows if k == key)
+            rank = max(1, math.ceil(q * len(values)))
+            assert got[key] == (len(values), values[rank - 1]), (key, q)
