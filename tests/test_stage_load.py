@@ -154,3 +154,38 @@ def test_stage_folder_reader_matches_content_parser(spark, odd):
     by_parser = sorted(_key(r.asDict()) for r in read_stage_rows(list_stage(spark, root)).collect())
     assert by_reader == by_parser
     assert len(by_parser) == sl.stage_parse_rows(spark, odd).count()
+
+
+def test_random_stage_files_match_plain_reader(spark):
+    import random
+
+    from tidewire.sources.stage import read_stage_rows
+
+    rng = random.Random(11)
+    pieces = ["a", "b", " ", "é", "速", ",", '"', "\n", "\r\n", "NULL", "\\N", "2025-06-17T10:00:00Z"]
+
+    def field():
+        text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 4)))
+        if rng.random() < 0.5 or any(c in text for c in ',"\r\n'):
+            return " " * rng.randint(0, 1) + '"' + text.replace('"', '""') + '"' + " " * rng.randint(0, 1)
+        return text
+
+    def record():
+        return ",".join(field() for _ in range(rng.choice([1, 2, 4, 4, 4, 6])))
+
+    # Made-up stage files in the load dialect, with ragged rows and padded fields.
+    files = []
+    for i in range(30):
+        lines = [record() for _ in range(rng.randint(0, 12))]
+        ending = rng.choice(["\n", "\r\n"])
+        body = ending.join(line for line in lines if line.strip(" ") != "") + (ending if rng.random() < 0.7 else "")
+        files.append((f"s/f{i}.csv", 0, len(body.encode()), bytearray(body.encode())))
+    df = spark.createDataFrame(files, "path STRING, modificationTime_s LONG, length LONG, content BINARY").select(
+        "path", F.timestamp_seconds("modificationTime_s").alias("modificationTime"), "length", "content"
+    )
+    got = sorted(_key(r.asDict()) for r in read_stage_rows(df).collect())
+    want = sorted(_key(r) for f in files for r in parse_file(f[0], bytes(f[3])))
+    assert len(want) > 100
+    assert any("\n" in (v or "") for r in want for v in r[2:])
+    assert any(v is not None and v != v.strip(" ") for r in want for v in r[2:])
+    assert got == want
