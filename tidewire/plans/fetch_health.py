@@ -48,17 +48,17 @@ def summarize_publish(answers: DataFrame, flattened: DataFrame) -> DataFrame:
     )
 
 
-def responses_to_topic(spark: SparkSession, data_dir: str, topic_folder: str | None = None) -> DataFrame:
+def responses_to_topic(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Flatten stored answers and publish one message per article to the topic.
 
-    Messages go to ``topic_folder`` (the file transport; a fresh run folder when not given) and
-    the per-answer publish summary is written beside it.  Returns the flattened articles.
+    Messages go to ``run_dir/topic`` (the file transport; a fresh run folder when not given)
+    and the per-answer publish summary to ``run_dir/publish_summary``.  A failed write fails
+    the job.  Returns the flattened articles.
     """
     answers, requests = _answers(spark, data_dir), _requests(spark, data_dir)
     flattened = flatten_answers(answers, requests)
-    run = new_run_dir(spark, "responses_to_topic") if topic_folder is None else topic_folder.rstrip("/") + "-run"
-    topic = topic_folder or f"{run}/topic"
-    publish_files(flattened, topic)
+    run = run_dir or new_run_dir(spark, "responses_to_topic")
+    publish_files(flattened, f"{run}/topic")
     summarize_publish(answers, flattened).write.mode("overwrite").parquet(f"{run}/publish_summary")
     return flattened
 
