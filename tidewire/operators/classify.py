@@ -18,6 +18,7 @@ from tidewire.functions.text import WORD_PATTERN
 
 
 def category_pipeline(features: int = 1 << 16) -> Pipeline:
+    """The unfitted pipeline: words, hashed term counts, IDF weights, label index, naive Bayes."""
     tokens = RegexTokenizer(inputCol="title", outputCol="_words", pattern=WORD_PATTERN, gaps=False, toLowercase=True)
     tf = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=features)
     idf = IDF(inputCol="_tf", outputCol="_features")

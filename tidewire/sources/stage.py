@@ -70,6 +70,7 @@ def load_pattern_matches(path: Column, pattern: str = LOAD_PATTERN) -> Column:
 
 
 def matching_files(files: DataFrame, pattern: str = LOAD_PATTERN) -> DataFrame:
+    """The listed files whose whole path matches the load pattern."""
     return files.where(load_pattern_matches(F.col("path"), pattern))
 
 
