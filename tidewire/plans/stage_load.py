@@ -136,6 +136,19 @@ def stage_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_changes(_files(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
 
 
+def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the matching stage files waiting to load (new or changed) and their bytes.
+
+    Columns: ``table_name, files_waiting, bytes_waiting``.
+    """
+    files = _files(spark, data_dir)
+    changes = file_changes(files, read_table(spark, data_dir, "load_ledger")).where(F.col("state").isin("new", "changed"))
+    sized = changes.join(files.select("path", "length"), "path")
+    return sized.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("files_waiting"), F.sum("length").cast("bigint").alias("bytes_waiting")
+    )
+
+
 def stage_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stage's matching files as fewer large ones; returns the rows read back."""
     rows = read_stage_rows(_files(spark, data_dir)).where(~is_header()).select(*ARTICLE_FIELDS)
@@ -231,3 +244,7 @@ SELECT c.table_name, sum(c.n) AS entries, sum(CASE WHEN c.n > 1 THEN c.n - 1 ELS
   sum(CASE WHEN f.path IS NULL THEN c.n ELSE 0 END) AS gone
 FROM (SELECT table_name, path, length, "modificationTime", count(*) AS n FROM load_ledger GROUP BY ALL) c
 LEFT JOIN stage_files f USING (path) GROUP BY c.table_name"""
+STAGE_LOAD_BACKLOG_SQL = f"""
+SELECT c.table_name, count(*) AS files_waiting, sum(f.length) AS bytes_waiting
+FROM ({STAGE_FILE_CHANGES_SQL}) c JOIN stage_files f USING (path)
+WHERE c.state IN ('new', 'changed') GROUP BY c.table_name"""

@@ -114,6 +114,16 @@ def unlisted(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_small(counts, directory, ["source"], "left_anti")
 
 
+def directory_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishers of the source directory that no topic message names, to prune the directory.
+
+    Columns: ``source, source_id, country, category``.
+    """
+    seen = articles(spark, data_dir).where(F.col("source").isNotNull()).select("source").distinct()
+    directory = read_table(spark, data_dir, "news_sources").select("source", "source_id", "country", "category")
+    return directory.join(seen, "source", "left_anti")
+
+
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher: records lacking a title or url, or carrying an unusable or no time."""
     a = articles(spark, data_dir).where(F.col("source").isNotNull())
@@ -315,3 +325,6 @@ SELECT source, count(*) AS gaps, list_sort(list(g))[CAST(ceil(count(*) * 0.5) AS
   SELECT source, (epoch_us("timestamp") - epoch_us(lag("timestamp") OVER (PARTITION BY source ORDER BY "timestamp"))) / 1000000.0 AS g
   FROM topic_articles WHERE topic = 'news.headlines' AND source IS NOT NULL) x
 WHERE g IS NOT NULL GROUP BY source""")
+DIRECTORY_SOURCES_UNSEEN_SQL = _with_articles("""
+SELECT source, source_id, country, category FROM news_sources
+WHERE source NOT IN (SELECT source FROM topic_articles WHERE source IS NOT NULL)""")
