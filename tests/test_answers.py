@@ -50,3 +50,22 @@ def test_publish_summary_reports_status_and_message(spark):
     assert summary[(2, 1)]["articles_sent"] == 0 and summary[(2, 1)]["message"] is None
     assert (summary[(10, 1)]["articles_sent"], summary[(10, 1)]["message"]) == (0, "slow down")
     assert (summary[(10, 2)]["status_code"], summary[(10, 2)]["message"]) == (None, "timeout after 30 s")
+
+
+def test_fetch_retries_only_transient_failures(spark, monkeypatch):
+    from tidewire.sources import headlines
+
+    # Made-up call outcomes: a rate limit, then success; a missing page is not retried.
+    script = {"u1": [(429, "{}", None, True), (200, '{"articles": []}', None, False)], "u2": [(None, None, "gone", False)]}
+    calls = {}
+
+    def fake_call(url, api_key, timeout_s):
+        key = url.rsplit("/", 1)[1]
+        calls[key] = calls.get(key, 0) + 1
+        return script[key][calls[key] - 1]
+
+    monkeypatch.setattr(headlines, "_call", fake_call)
+    requests = spark.createDataFrame([(1, "u1"), (2, "u2")], "request_id BIGINT, name STRING")
+    rows = headlines.fetch_headlines(requests, url_template="mem://x/{name}", backoff_s=0.0).collect()
+    got = sorted((r["request_id"], r["attempt"], r["status_code"]) for r in rows)
+    assert got == [(1, 1, 429), (1, 2, 200), (2, 1, None)]

@@ -13,6 +13,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import sys
+import time
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,9 +24,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FETCH_SCHEMA = (
-    "request_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, status_code INT, body STRING, error STRING"
+    "request_id BIGINT, attempt INT, url STRING, fetched_at TIMESTAMP_NTZ, status_code INT, body STRING, error STRING"
 )
 
+# Answers worth another attempt: rate limiting and server errors (timeouts are retried too).
+RETRY_STATUS = (429, 500, 502, 503, 504)
+
 # The headline API's own request form: endpoint plus query parameters.
 DEFAULT_URL_TEMPLATE = "https://newsapi.org/v2/{endpoint}?{query}"
 
@@ -38,19 +42,21 @@ def request_url(row: dict, url_template: str) -> str:
     return url_template.format(query=query, **fields)
 
 
-def _call(url: str, api_key: str | None, timeout_s: float) -> tuple[int | None, str | None, str | None]:
+def _call(url: str, api_key: str | None, timeout_s: float) -> tuple[int | None, str | None, str | None, bool]:
+    """One GET: status, body, error text, and whether the failure is worth retrying."""
     headers = {"X-Api-Key": api_key} if api_key else {}
     try:
         with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=timeout_s) as resp:
             status = getattr(resp, "status", None) or 200
-            return int(status), resp.read().decode("utf-8", errors="replace"), None
+            return int(status), resp.read().decode("utf-8", errors="replace"), None, False
     except urllib.error.HTTPError as err:
-        return int(err.code), err.read().decode("utf-8", errors="replace"), None
+        return int(err.code), err.read().decode("utf-8", errors="replace"), None, int(err.code) in RETRY_STATUS
     except Exception as err:  # a timeout, refused connection or unreadable file
         message = f"{type(err).__name__}: {err}"
         if api_key:
             message = message.replace(api_key, "***")
-        return None, None, message
+        transient = isinstance(err, TimeoutError) or "timed out" in message
+        return None, None, message, transient
 
 
 def fetch_headlines(
@@ -59,8 +65,14 @@ def fetch_headlines(
     api_key: str | None = None,
     timeout_s: float = 30.0,
     parallelism: int | None = None,
+    max_attempts: int = 3,
+    backoff_s: float = 300.0,
 ) -> DataFrame:
-    """Call the API once per request row: ``request_id, url, fetched_at, status_code, body, error``."""
+    """Call the API for each request row, retrying rate limits, server errors and timeouts.
+
+    One row per attempt, as the answer log keeps them: ``request_id, attempt, url, fetched_at,
+    status_code, body, error``.  Attempt ``k`` waits ``backoff_s * 2 ** (k - 2)`` seconds first.
+    """
     cols = requests.columns
     src = requests.repartition(parallelism) if parallelism else requests
 
@@ -69,19 +81,27 @@ def fetch_headlines(
             out = []
             for row in pdf.to_dict("records"):
                 url = request_url({c: row.get(c) for c in cols}, url_template)
-                status, body, error = _call(url, api_key, timeout_s)
-                out.append(
-                    {
-                        "request_id": row["request_id"],
-                        "url": url,
-                        "fetched_at": pd.Timestamp.utcnow().tz_localize(None),
-                        "status_code": status,
-                        "body": body,
-                        "error": error,
-                    }
-                )
-            frame = pd.DataFrame(out, columns=["request_id", "url", "fetched_at", "status_code", "body", "error"])
+                for attempt in range(1, max_attempts + 1):
+                    if attempt > 1:
+                        time.sleep(backoff_s * 2 ** (attempt - 2))
+                    status, body, error, transient = _call(url, api_key, timeout_s)
+                    out.append(
+                        {
+                            "request_id": row["request_id"],
+                            "attempt": attempt,
+                            "url": url,
+                            "fetched_at": pd.Timestamp.utcnow().tz_localize(None),
+                            "status_code": status,
+                            "body": body,
+                            "error": error,
+                        }
+                    )
+                    if not transient:
+                        break
+            names = ["request_id", "attempt", "url", "fetched_at", "status_code", "body", "error"]
+            frame = pd.DataFrame(out, columns=names)
             frame["status_code"] = frame["status_code"].astype("Int32")
+            frame["attempt"] = frame["attempt"].astype("int32")
             yield frame
 
     return src.mapInPandas(call_all, FETCH_SCHEMA)
