@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.timestamps import ntz_micros
 from tidewire.operators.articles import answer_articles, distinct_answers, flatten_answers, page_limit
 from tidewire.operators.order_stats import lower_median
-from tidewire.operators.publishing import publish_files
+from tidewire.operators.publishing import publish_files, publish_kafka
 from tidewire.sources.catalog import read_table
 from tidewire.sources.snapshots import variant_string
 from tidewire.workspace import new_run_dir
@@ -48,17 +48,22 @@ def summarize_publish(answers: DataFrame, flattened: DataFrame) -> DataFrame:
     )
 
 
-def responses_to_topic(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def responses_to_topic(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Flatten stored answers and publish one message per article to the topic.
 
-    Messages go to ``run_dir/topic`` (the file transport; a fresh run folder when not given)
-    and the per-answer publish summary to ``run_dir/publish_summary``.  A failed write fails
-    the job.  Returns the flattened articles.
+    Messages go to Kafka when ``kafka_servers`` is given, else to ``run_dir/topic`` (the file
+    transport; a fresh run folder when not given).  The per-answer publish summary goes to
+    ``run_dir/publish_summary``.  A failed write fails the job.  Returns the flattened articles.
     """
     answers, requests = _answers(spark, data_dir), _requests(spark, data_dir)
     flattened = flatten_answers(answers, requests)
     run = run_dir or new_run_dir(spark, "responses_to_topic")
-    publish_files(flattened, f"{run}/topic")
+    if kafka_servers:
+        publish_kafka(flattened, kafka_servers)
+    else:
+        publish_files(flattened, f"{run}/topic")
     summarize_publish(answers, flattened).write.mode("overwrite").parquet(f"{run}/publish_summary")
     return flattened
 
