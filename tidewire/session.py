@@ -28,7 +28,13 @@ def cluster_conf(shuffle_partitions: int = 4000, max_partition_bytes: str = "256
 
 
 def build_session(app: str = "tidewire", master: str | None = None, **overrides: str) -> SparkSession:
-    """A session with ``cluster_conf`` plus ``overrides`` (dots written as underscores)."""
+    """A session with ``cluster_conf`` plus ``overrides`` (dots written as underscores).
+
+    A session already active in this process is returned as it is, settings untouched.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
