@@ -10,7 +10,7 @@ go on.  After the last pass the groups are exactly the repeated windows of ``DEP
 2. The second digit is the whole text of a stretch.  Where an earlier document has the same
    stretch, all of its windows are repeated.
 3. Stretches with equal first digits but different texts, as at the ends of a passage, are
-   sorted by each window's own bytes.
+   sorted by each window's own bytes, for which a 64-bit hash stands.
 
 Hot passages are no burden: groups are counted with partial aggregation and looked up by joins
 that adaptive execution can split.
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.llm.tables import stored, table
+from tidewire.llm.tables import Stored, stored, table
 
 DEPTH = 50
 SEED = 20
@@ -114,25 +114,65 @@ def _first_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(digit.view(np.int64)), pa.array(ids, pa.int64())], ["digit", "doc_id"])
 
 
-def _shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which ``_hash_between`` gets the hash of any part, and the powers that it needs."""
+    inverse = np.uint64(pow(_BASE, -1, 1 << 64))
+    down = np.full(len(data) + 1, inverse)
+    up = np.full(len(data) + 1, np.uint64(_BASE))
+    down[:1] = up[:1] = 1
+    down, up = np.cumprod(down), np.cumprod(up)
+    codes = (data.astype(np.uint64) + np.uint64(1)) * _MIX
+    codes ^= codes >> np.uint64(29)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes * down[:-1], out=sums[1:])
+    return sums, up
+
+
+def _hash_between(running: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit polynomial hash of each part of the data; it depends on the part's bytes alone."""
+    sums, up = running
+    return ((sums[end] - sums[start]) * up[start]).view(np.int64)
+
+
+def _named(values: np.ndarray, owner: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Which ``values`` are in the list of the row that owns them."""
+    wanted = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    of_row = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    by_row = lambda rows: rows.astype(np.uint64) * _MIX  # values of other rows then differ
+    return np.isin(values.view(np.uint64) ^ by_row(owner), wanted.view(np.uint64) ^ by_row(of_row))
+
+
+def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of each row whose first digit is among its ``digits``."""
     for rows, texts in _groups(batches):
         owner, start, windows, digit = stretches(texts)
-        shared = rows["digits"]
-        wanted = shared.flatten().to_numpy().view(np.uint64)
-        of_row = np.repeat(np.arange(len(texts)), shared.value_lengths().to_numpy())
-        # A digit of another text in this group is let through as well; its stretch then finds no equal.
-        chosen = np.isin(digit ^ (owner.astype(np.uint64) * _MIX), wanted ^ (of_row.astype(np.uint64) * _MIX))
-        owner, start, windows, digit = owner[chosen], start[chosen], windows[chosen], digit[chosen]
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        offsets = np.cumsum([0, *map(len, texts)])[owner] + start
-        sizes = windows + DEPTH - 1
-        ends = np.cumsum(sizes)
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(offsets - (ends - sizes), sizes)
-        bounds = np.concatenate([[0], ends]).astype(np.int32)
-        content = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(data[places])])
+        chosen = _named(digit, owner, rows["digits"])
+        owner, start, digit, size = owner[chosen], start[chosen], digit[chosen], windows[chosen] + DEPTH - 1
+        at = np.cumsum([0, *map(len, texts)])[owner] + start
+        body = _hash_between(_running_hash(np.frombuffer(b"".join(texts), np.uint8)), at, at + size)
         yield pa.RecordBatch.from_arrays(
-            [rows["doc_id"].take(pa.array(owner)), rows["version"].take(pa.array(owner)), pa.array(start), pa.array(digit.view(np.int64)), content],
-            ["doc_id", "version", "start", "digit", "content"],
+            [rows["doc_id"].take(pa.array(owner)), rows["version"].take(pa.array(owner)), *map(pa.array, (start, size, digit.view(np.int64), body))],
+            ["doc_id", "version", "start", "size", "digit", "body"],
+        )
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each row's stretches whose hashes are among its ``bodies``."""
+    for rows, texts in _groups(batches):
+        owner, start, windows, _ = stretches(texts)
+        before = np.cumsum([0, *map(len, texts)])[owner]
+        running = _running_hash(np.frombuffer(b"".join(texts), np.uint8))
+        body = _hash_between(running, before + start, before + start + windows + DEPTH - 1)
+        chosen = _named(body, owner, rows["bodies"])
+        asks = _named(body, owner, rows["asking"])[chosen]
+        owner, start, windows, before = owner[chosen], start[chosen], windows[chosen], before[chosen]
+        nth = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        owner, before, start, asks = (np.repeat(x, windows) for x in (owner, before, start, asks))
+        start = start + nth
+        found = _hash_between(running, before + start, before + start + DEPTH)
+        yield pa.RecordBatch.from_arrays(
+            [rows["doc_id"].take(pa.array(owner)), rows["version"].take(pa.array(owner)), *map(pa.array, (start, found, asks))],
+            ["doc_id", "version", "start", "bytes", "asks"],
         )
 
 
@@ -152,48 +192,52 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     digits = texts.mapInArrow(_first_digits, "digit long, doc_id long")
     several = digits.groupBy("digit").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    shared = stored(digits.join(several, "digit").select("doc_id", "digit"), "shared_digits")
+    shared = Stored(digits.join(several, "digit").select("doc_id", "digit"), "shared_digits")
     _release_shuffles(spark)
 
-    # As many digits as the document has stretches, at most.
-    of_document = shared.groupBy("doc_id").agg(F.collect_set("digit").alias("digits"))
+    # A document has as many digits, and bodies below, as stretches at most.
+    of_document = shared.rows.groupBy("doc_id").agg(F.collect_set("digit").alias("digits"))
     candidates = docs.join(of_document.hint("shuffle_hash"), "doc_id").select("doc_id", "version", "text", "digits")
-    found = candidates.mapInArrow(_shared_stretches, "doc_id long, version long, start long, digit long, content binary")
-    rows = stored(found.withColumn("body", F.xxhash64("content")), "shared_stretches")
+    bodies = Stored(
+        candidates.mapInArrow(_bodies, "doc_id long, version long, start long, size long, digit long, body long"), "shared_stretches"
+    )
+    shared.discard()
     _release_shuffles(spark)
 
-    firsts = rows.groupBy("digit", "body").agg(F.min("doc_id").alias("first"))
-    placed = stored(rows.join(firsts, ["digit", "body"]), "placed_stretches")
-    whole = placed.where("first < doc_id").select("doc_id", "version", "start", F.length("content").alias("size"))
-
-    bodies = firsts.groupBy("digit").agg(F.count(F.lit(1)).alias("bodies"), F.min("first").alias("least")).where("bodies > 1")
-    window = lambda i: F.substring("content", i, F.lit(DEPTH))
-    windows = (
-        placed.where("first = doc_id")
-        .join(bodies, "digit")
-        .select(
-            "doc_id",
-            "version",
-            "start",
-            (F.col("least") < F.col("doc_id")).alias("asks"),
-            F.explode(
-                F.transform(
-                    F.sequence(F.lit(1), F.length("content") - DEPTH + 1),
-                    # Two independent hashes stand for the window's bytes.
-                    lambda i: F.struct(i.alias("at"), F.xxhash64(window(i)).alias("bytes"), F.hash(window(i)).alias("more")),
-                )
-            ).alias("w"),
-        )
-        .select("doc_id", "version", (F.col("start") + F.col("w.at") - 1).alias("start"), "asks", "w.bytes", "w.more")
+    firsts = bodies.rows.groupBy("digit", "body").agg(F.min("doc_id").alias("first"))
+    by_digit = firsts.groupBy("digit").agg(F.count(F.lit(1)).alias("bodies"), F.min("first").alias("least"))
+    judged = firsts.join(by_digit.where("bodies > 1").select("digit", "least"), "digit", "left")
+    placed = Stored(
+        bodies.rows.join(judged, ["digit", "body"]).select("doc_id", "version", "start", "size", "body", "first", "least"),
+        "placed_stretches",
     )
-    known = windows.groupBy("bytes", "more").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    bodies.discard()
+    _release_shuffles(spark)
+
+    contested = placed.rows.where("first = doc_id and least is not null")
+    of_text = contested.groupBy("doc_id", "version").agg(
+        F.collect_set("body").alias("bodies"), F.collect_set(F.when(F.col("least") < F.col("doc_id"), F.col("body"))).alias("asking")
+    )
+    contested_texts = docs.join(of_text.hint("shuffle_hash"), ["doc_id", "version"])
+    windows = Stored(
+        contested_texts.select("doc_id", "version", "text", "bodies", "asking").mapInArrow(
+            _windows, "doc_id long, version long, start long, bytes long, asks boolean"
+        ),
+        "contested_windows",
+    )
+    _release_shuffles(spark)
+
+    known = windows.rows.groupBy("bytes").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     single = (
-        windows.where("asks")
-        .join(known, ["bytes", "more"])
+        windows.rows.where("asks")
+        .join(known, "bytes")
         .where("least < doc_id")
-        .select("doc_id", "version", "start", F.lit(DEPTH).alias("size"))
+        .select("doc_id", "version", "start", F.lit(DEPTH).cast("long").alias("size"))
     )
+    whole = placed.rows.where("first < doc_id").select("doc_id", "version", "start", "size")
     spans = stored(whole.unionByName(single), "repeated_spans")
+    placed.discard()
+    windows.discard()
     _release_shuffles(spark)
     return spans
 
