@@ -12,13 +12,14 @@ go on.  After the last pass the groups are exactly the repeated windows of ``DEP
 3. Stretches with equal first digits but different texts, as at the ends of a passage, are
    sorted by each window's own bytes, for which a 64-bit hash stands.
 
-Hot passages are no burden: groups are counted with partial aggregation and looked up by joins
-that adaptive execution can split.
+Hot passages are no burden: each task settles among its own texts what it can, groups are counted
+with partial aggregation and looked up by joins that adaptive execution can split.
 """
 
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +31,12 @@ from pyspark.sql import types as T
 from tidewire.llm.tables import Stored, stored, table
 
 DEPTH = 50
-SEED = 20
+SEED = 24
 #: Windows in one stretch at most; only text that repeats itself has longer runs.
 _LONGEST_STRETCH = 64
 _BYTES_AT_ONCE = 1 << 18
+#: First digits that a task gathers before it passes them on.
+_DIGITS_AT_ONCE = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -108,10 +111,56 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _first_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``digit, doc_id, shared, settled`` of every text's stretches, each digit of a text once.
+
+    Of the texts that a task reads together, one asks for the others whether a digit occurs elsewhere:
+    the rest are ``settled``.  So a digit that very many documents have is asked for a few times only.
+    """
+
+    def settle(digit: np.ndarray, doc_id: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort((doc_id, digit))
+        digit, doc_id = digit[order], doc_id[order]
+        once = np.ones(len(digit), bool)
+        once[1:] = (digit[1:] != digit[:-1]) | (doc_id[1:] != doc_id[:-1])
+        digit, doc_id = digit[once], doc_id[once]
+        settled = np.zeros(len(digit), bool)
+        settled[1:] = digit[1:] == digit[:-1]
+        shared = settled.copy()
+        shared[:-1] |= settled[1:]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(digit.view(np.int64)), pa.array(doc_id, pa.int64()), pa.array(shared), pa.array(settled)],
+            ["digit", "doc_id", "shared", "settled"],
+        )
+
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     for rows, texts in _groups(batches):
         owner, _, _, digit = stretches(texts)
-        ids = rows["doc_id"].to_numpy(zero_copy_only=False)[owner]
-        yield pa.RecordBatch.from_arrays([pa.array(digit.view(np.int64)), pa.array(ids, pa.int64())], ["digit", "doc_id"])
+        held.append((digit, rows["doc_id"].to_numpy(zero_copy_only=False)[owner]))
+        if sum(len(digit) for digit, _ in held) > _DIGITS_AT_ONCE:
+            yield settle(*map(np.concatenate, zip(*held, strict=True)))
+            held = []
+    if held:
+        yield settle(*map(np.concatenate, zip(*held, strict=True)))
+
+
+def _shared_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, sorted by digit, that are ``shared`` or have a neighbour with the same digit."""
+    held, before = None, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        digit = table["digit"].to_numpy()
+        same = np.zeros(len(digit) + 1, bool)
+        same[1:-1] = digit[1:] == digit[:-1]
+        same[0] = before is not None and digit[0] == before
+        found = same[:-1] | same[1:] | table["shared"].to_numpy()
+        # The last row waits for the one after it, unless it is already known to be shared.
+        yield from table.slice(0, len(digit) - 1).filter(pa.array(found[:-1])).select(["doc_id", "digit"]).to_batches()
+        held = table.slice(len(digit) - 1).to_batches()[0]
+        before = digit[-2] if len(digit) > 1 else before
+    if held is not None and (held["shared"][0].as_py() or held["digit"][0].as_py() == before):
+        yield held.select(["doc_id", "digit"])
 
 
 def _running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,8 +227,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished passes, as it does once their plans are collected."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # the first round may come before Spark's listeners let go of the plan
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -189,10 +240,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ``doc_id``.  Runs may overlap.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
-    digits = texts.mapInArrow(_first_digits, "digit long, doc_id long")
-    several = digits.groupBy("digit").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    shared = Stored(digits.join(several, "digit").select("doc_id", "digit"), "shared_digits")
+    digits = docs.select("doc_id", "text").mapInArrow(_first_digits, "digit long, doc_id long, shared boolean, settled boolean")
+    dealt = digits.repartition(F.when(F.col("settled"), F.xxhash64("doc_id", "digit")).otherwise(F.col("digit")))
+    shared = Stored(dealt.sortWithinPartitions("digit").mapInArrow(_shared_digits, "doc_id long, digit long"), "shared_digits")
     _release_shuffles(spark)
 
     # A document has as many digits, and bodies below, as stretches at most.
