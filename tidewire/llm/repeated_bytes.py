@@ -254,14 +254,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared.discard()
     _release_shuffles(spark)
 
-    firsts = bodies.rows.groupBy("digit", "body").agg(F.min("doc_id").alias("first"))
-    by_digit = firsts.groupBy("digit").agg(F.count(F.lit(1)).alias("bodies"), F.min("first").alias("least"))
-    judged = firsts.join(by_digit.where("bodies > 1").select("digit", "least"), "digit", "left")
+    firsts = Stored(bodies.rows.groupBy("digit", "body").agg(F.min("doc_id").alias("first")), "first_stretches")
+    _release_shuffles(spark)
+    by_digit = firsts.rows.groupBy("digit").agg(F.count(F.lit(1)).alias("bodies"), F.min("first").alias("least"))
+    judged = firsts.rows.join(by_digit.where("bodies > 1").select("digit", "least"), "digit", "left")
     placed = Stored(
         bodies.rows.join(judged, ["digit", "body"]).select("doc_id", "version", "start", "size", "body", "first", "least"),
         "placed_stretches",
     )
     bodies.discard()
+    firsts.discard()
     _release_shuffles(spark)
 
     contested = placed.rows.where("first = doc_id and least is not null")
