@@ -29,6 +29,15 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def is_json(text: Column) -> Column:
+    """True for exactly one JSON value; objects that repeat a key are not accepted.
+
+    The text is parsed as the only element of an array, as parsers ignore what follows a value.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return only.isNotNull() & F.try_variant_get(only, "$[1]", "variant").isNull()
+
+
 def value_kind(value: Column) -> Column:
     """Classify a binary message value.
 
@@ -40,8 +49,8 @@ def value_kind(value: Column) -> Column:
         F.when(value.isNull(), F.lit(KIND_NULL))
         .when(F.length(value) == 0, F.lit(KIND_EMPTY))
         .when(~F.is_valid_utf8(text), F.lit(KIND_MALFORMED))
+        .when(~is_json(text), F.lit(KIND_MALFORMED))
         .when(F.json_object_keys(text).isNotNull(), F.lit(KIND_OBJECT))
-        .when(F.try_parse_json(text).isNull(), F.lit(KIND_MALFORMED))
         .otherwise(F.lit(KIND_NOT_OBJECT))
     )
 

@@ -13,17 +13,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape: date, T or space, time, optional fraction, optional Z or numeric offset.
-LOAD_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?$"
+LOAD_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?\z"
 
 # Text forms of publishedAt, each with the shape that defines it.
 FORM_PATTERNS = (
-    ("utc", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"),
-    ("utc_fraction", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d+Z$"),
-    ("offset", r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?[+-]\d{2}:\d{2}$"),
-    ("no_zone", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"),
-    ("space", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+    ("utc", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"),
+    ("utc_fraction", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d+Z\z"),
+    ("offset", r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?[+-]\d{2}:\d{2}\z"),
+    ("no_zone", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"),
+    ("space", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
 )
-DIGITS_PATTERN = r"^\d+$"
+DIGITS_PATTERN = r"^\d+\z"
 
 
 def load_timestamp(text: Column) -> Column:

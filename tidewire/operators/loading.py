@@ -29,7 +29,6 @@ from pyspark.sql.types import (
 )
 
 from tidewire.functions.timestamps import load_timestamp
-from tidewire.operators.joins import join_small
 from tidewire.sources.stage import matching_files, read_stage_rows
 from tidewire.workspace import has_data, path_exists
 
@@ -61,9 +60,6 @@ LEDGER_SCHEMA = StructType(
 )
 FILE_KEY = ["path", "length", "modificationTime"]
 
-# A ledger side up to this size is broadcast when finding new files.
-LEDGER_BROADCAST_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class TableStore:
@@ -83,6 +79,13 @@ class TableStore:
 def create_tables(spark: SparkSession, store: TableStore) -> None:
     """Create (or reset) the load and ledger datasets as empty typed tables."""
     spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(store.ledger)
+    (
+        spark.createDataFrame([], BATCH_SCHEMA)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("table_name", "load_id", "outcome")
+        .parquet(store.loads)
+    )
 
 
 def read_ledger(spark: SparkSession, store: TableStore, seed: DataFrame | None = None) -> DataFrame:
@@ -99,7 +102,7 @@ def read_ledger(spark: SparkSession, store: TableStore, seed: DataFrame | None =
 def new_files(files: DataFrame, ledger: DataFrame, table_name: str) -> DataFrame:
     """Matching stage files that the ledger does not name for ``table_name`` as they are now."""
     known = ledger.where(F.col("table_name") == table_name).select(*FILE_KEY).distinct()
-    return join_small(matching_files(files), known, FILE_KEY, "left_anti", max_rows=LEDGER_BROADCAST_ROWS)
+    return matching_files(files).join(known, FILE_KEY, "left_anti")
 
 
 def convert_rows(rows: DataFrame) -> DataFrame:
@@ -257,10 +260,18 @@ def load_stage(
     return LoadOutcome(spark, store, table_name, load_id, recorded.select(*FILE_KEY))
 
 
-def table_rows(spark: SparkSession, store: TableStore, base: DataFrame | None, table_name: str = NEWS_TABLE) -> DataFrame:
-    """The table as it stands: ``base`` rows from before this store, plus every load's rows."""
-    loads = load_batches(spark, store).where(
-        (F.col("table_name") == table_name) & (F.col("outcome") == LOADED)
+def table_rows(
+    spark: SparkSession, store: TableStore, base: DataFrame | None, table_name: str = NEWS_TABLE, after_load: int = 0
+) -> DataFrame:
+    """The table as it stands: ``base`` rows from before this store, plus every finished load's rows.
+
+    A load is finished once the ledger names it.  ``after_load`` leaves out loads up to that id.
+    """
+    finished = read_ledger(spark, store).select("table_name", "load_id").distinct()
+    loads = (
+        load_batches(spark, store)
+        .where((F.col("table_name") == table_name) & (F.col("outcome") == LOADED) & (F.col("load_id") > after_load))
+        .join(finished, ["table_name", "load_id"], "left_semi")
     )
     if table_name == REPORT_TABLE:
         appended = loads.select(*_article_cols(), "source_description", "report_generated_at")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.operators.loading import NEWS_TABLE, TableStore, load_stage
+from tidewire.operators.loading import NEWS_TABLE, TableStore, load_stage, next_load_id, read_ledger, table_rows
 from tidewire.workspace import has_data, list_children
 
 
@@ -43,16 +43,18 @@ def upsert_latest(
 ) -> DataFrame:
     """Load the stage's new files and merge them into the table; returns the merged table.
 
-    A run with no new files writes no version and leaves the table as it was.
+    A version is numbered after the last load in it.  So a run that was stopped between its load
+    and its merge is made up for by the next one, and a run with nothing to merge writes no version.
     """
     versions = f"{store.root}/merged"
     current = current_version(spark, versions)
     target = spark.read.parquet(current) if current else base
-    outcome = load_stage(spark, files, store, NEWS_TABLE, ledger_seed=ledger_seed)
-    incoming = outcome.appended()
-    if outcome.files.limit(1).count() == 0:
+    merged = int(current.rsplit("=", 1)[1]) if current else 0
+    load_stage(spark, files, store, NEWS_TABLE, ledger_seed=ledger_seed)
+    last = next_load_id(read_ledger(spark, store)) - 1
+    if last <= merged:
         return target.select("title", "source", "publishedAt", "url").where(F.col("url").isNotNull())
-    number = int(current.rsplit("=", 1)[1]) + 1 if current else 1
-    path = f"{versions}/version={number}"
+    incoming = table_rows(spark, store, None, after_load=merged)
+    path = f"{versions}/version={last}"
     merge_latest(target, incoming).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -1,8 +1,8 @@
 """Small-memory summaries: frequent items, distinct counts and quantiles.
 
 Frequent items use the Misra-Gries summary.  Each task keeps at most ``k`` counters per group:
-after adding a batch it subtracts the (k+1)-th largest counter from all and drops those that
-fall to zero.  Such summaries merge by adding counters, and each estimate undercounts the true
+after adding a batch it subtracts the (k+1)-th largest counter from all and keeps the ``k``
+largest, zeros included, so equally common items don't all vanish.  Such summaries merge by adding counters, and each estimate undercounts the true
 count by at most ``N / (k + 1)`` where ``N`` is the group's total, so ``k`` sets the error.
 Only the summaries (at most ``k`` rows per group and task) are shuffled, not the raw items.
 """
@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _prune(counts: pd.DataFrame, group_cols: list[str], k: int) -> pd.DataFrame:
-    """Misra-Gries reduction: keep counts above each group's (k+1)-th largest, minus it."""
+    """Misra-Gries reduction: each group's ``k`` largest counts, less its (k+1)-th largest."""
     if counts.empty:
         return counts
     ordered = counts.sort_values(group_cols + ["_c"], ascending=[True] * len(group_cols) + [False], kind="stable")
@@ -37,7 +37,7 @@ def _prune(counts: pd.DataFrame, group_cols: list[str], k: int) -> pd.DataFrame:
         value = cut_rows["_c"].iloc[0] if len(cut_rows) else 0
         threshold = pd.Series(value, index=ordered.index)
     ordered = ordered.assign(_c=ordered["_c"] - threshold)
-    return ordered[ordered["_c"] > 0]
+    return ordered[rank < k]
 
 
 def frequent_items(df: DataFrame, group_cols: list[str], item: str, k: int) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewire.operators.joins import join_small
 from tidewire.sources.catalog import read_table
 
 SAMPLE_SEED = 20250617
@@ -71,7 +70,7 @@ def hourly_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_sources(articles: DataFrame, directory: DataFrame) -> DataFrame:
     """Add each article's publisher description (exact name match; null when unlisted)."""
     desc = directory.select("source", "source_description")
-    return join_small(articles, desc, ["source"], "left").select(*articles.columns, "source_description")
+    return articles.join(desc, ["source"], "left").select(*articles.columns, "source_description")
 
 
 def source_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def source_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("url").alias("urls"), F.max("publishedAt").alias("latest"))
     )
     directory = read_table(spark, data_dir, "news_sources").select("source", "source_description", F.lit(True).alias("_listed"))
-    return join_small(per_source, directory, ["source"], "left").select(
+    return per_source.join(directory, ["source"], "left").select(
         "source", "rows", "urls", "latest", F.coalesce(F.col("_listed"), F.lit(False)).alias("listed"), "source_description"
     )
 

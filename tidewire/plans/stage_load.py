@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.messages import ARTICLE_FIELDS
-from tidewire.operators.joins import join_small
 from tidewire.operators.loading import (
     FILE_KEY,
     NEWS_TABLE,
@@ -42,14 +41,17 @@ def stage_parse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load(spark: SparkSession, data_dir: str, table_name: str = NEWS_TABLE, enrich=None, root: str | None = None) -> LoadOutcome:
-    """One load of the stage into ``table_name`` in a fresh workspace seeded with the given ledger.
+    """One load of the stage into ``table_name``, after the loads that ``root`` and the given ledger name.
+
+    ``root`` is a workspace to go on with; a new one is taken by default.
 
     Writes the appended rows, the ledger entries, the per-file results and the load summary.
     """
     if table_name == NEWS_TABLE and not path_exists(spark, table_path(data_dir, "loaded_articles")):
         raise ValueError("table news_tables does not exist")
     store = TableStore(root or new_run_dir(spark, f"load_{table_name}"))
-    create_tables(spark, store)
+    if not path_exists(spark, store.ledger):
+        create_tables(spark, store)
     outcome = load_stage(
         spark, _files(spark, data_dir), store, table_name, ledger_seed=read_table(spark, data_dir, "load_ledger"), enrich=enrich
     )
@@ -58,26 +60,26 @@ def run_load(spark: SparkSession, data_dir: str, table_name: str = NEWS_TABLE, e
     return outcome
 
 
-def stage_load_news_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_load_news_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rows appended to news_tables by loading the stage's new files."""
-    return run_load(spark, data_dir, NEWS_TABLE).appended()
+    return run_load(spark, data_dir, NEWS_TABLE, root=root).appended()
 
 
-def stage_load_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_load_report_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rows appended to news_report_table; description null, generation time the load time."""
-    return run_load(spark, data_dir, REPORT_TABLE).appended()
+    return run_load(spark, data_dir, REPORT_TABLE, root=root).appended()
 
 
-def report_table_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_table_enriched(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rows appended to news_report_table with descriptions from the source directory."""
     directory = read_table(spark, data_dir, "news_sources").select("source", F.col("source_description").alias("_desc"))
 
     def enrich(rows: DataFrame) -> DataFrame:
-        return join_small(rows.drop("source_description"), directory, ["source"], "left").withColumnRenamed(
+        return rows.drop("source_description").join(directory, ["source"], "left").withColumnRenamed(
             "_desc", "source_description"
         )
 
-    return run_load(spark, data_dir, REPORT_TABLE, enrich=enrich).appended()
+    return run_load(spark, data_dir, REPORT_TABLE, enrich=enrich, root=root).appended()
 
 
 def load_results_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,10 +158,14 @@ def stage_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_stage(spark, rows, new_run_dir(spark, "stage_compaction"), int(total_bytes))
 
 
-def article_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stage's new rows into the article table keyed on url; latest version wins."""
-    store = TableStore(new_run_dir(spark, "article_upsert_merge"))
-    create_tables(spark, store)
+def article_upsert_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the stage's new rows into the article table keyed on url; latest version wins.
+
+    ``root`` is a workspace to go on with; a new one is taken by default.
+    """
+    store = TableStore(root or new_run_dir(spark, "article_upsert_merge"))
+    if not path_exists(spark, store.ledger):
+        create_tables(spark, store)
     return upsert_latest(
         spark,
         _files(spark, data_dir),

@@ -11,7 +11,6 @@ from tidewire.functions.timestamps import ntz_micros, published_at_form, utc_mic
 from tidewire.operators.articles import message_kinds, topic_articles
 from tidewire.operators.order_stats import lower_median, rank_quantile
 from tidewire.operators.sequences import behind_running_max, consecutive_gaps, offset_gaps, sessions, silences, value_changes
-from tidewire.operators.joins import join_small
 from tidewire.sources.catalog import read_table
 from tidewire.sources.topic import HEADLINES_TOPIC
 
@@ -111,7 +110,7 @@ def unlisted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publisher names in messages that the source directory lacks, with record counts."""
     counts = articles(spark, data_dir).where(F.col("source").isNotNull()).groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     directory = read_table(spark, data_dir, "news_sources").select("source")
-    return join_small(counts, directory, ["source"], "left_anti")
+    return counts.join(directory, ["source"], "left_anti")
 
 
 def directory_unseen(spark: SparkSession, data_dir: str) -> DataFrame:

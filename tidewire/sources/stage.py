@@ -24,10 +24,13 @@ from tidewire.functions.text import null_if_token
 # The load selects paths that match this regular expression as a whole, case-sensitively.
 LOAD_PATTERN = r".*\.csv"
 
-# One CSV record: quoted sections (which may hold commas, quotes and line breaks) and other
-# characters up to a line break.  An unclosed quote runs to the end of the file.  Possessive
-# quantifiers consume each run in one step, so long records do not deepen the regex stack.
-RECORD_PATTERN = r'(?:"[^"]*+(?:"|\z)|[^"\r\n]++)++'
+# One CSV field.  Only a quote at its start encloses it, and then it may hold commas, doubled quotes
+# and line breaks; an unclosed one runs to the end of the file.  A quote further on is an ordinary
+# character.  Possessive quantifiers consume each run in one step, so long records do not deepen
+# the regex stack.
+_FIELD_PATTERN = r'(?:[ \t]*+"(?:[^"]++|"")*+(?:"|\z)[^,\r\n]*+|[^,\r\n]*+)'
+# One CSV record: fields up to a line break, with at least one character.
+RECORD_PATTERN = rf"(?=[^\r\n]){_FIELD_PATTERN}(?:,{_FIELD_PATTERN})*+"
 
 CSV_FIELD_OPTIONS = {
     "sep": ",",
