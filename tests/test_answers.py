@@ -69,3 +69,23 @@ def test_fetch_retries_only_transient_failures(spark, monkeypatch):
     rows = headlines.fetch_headlines(requests, url_template="mem://x/{name}", backoff_s=0.0).collect()
     got = sorted((r["request_id"], r["attempt"], r["status_code"]) for r in rows)
     assert got == [(1, 1, 429), (1, 2, 200), (2, 1, None)]
+
+
+def test_failed_calls_are_repeated_in_a_later_pass(spark, monkeypatch, tmp_path):
+    from tidewire.sources import headlines
+
+    # Made-up outcomes: the first request is limited once, the second missing, the third always times out.
+    def fake_call(url, api_key, timeout_s):
+        name = url.rsplit("/", 1)[1]
+        seen = tmp_path / f"called-{name}"
+        again = seen.exists()
+        seen.touch()
+        if name == "u1":
+            return (200, "{}", None, False) if again else (429, "{}", None, True)
+        return (None, None, "gone", False) if name == "u2" else (None, None, "TimeoutError: timed out", True)
+
+    monkeypatch.setattr(headlines, "_call", fake_call)
+    requests = spark.createDataFrame([(1, "u1"), (2, "u2"), (3, "u3")], "request_id BIGINT, name STRING")
+    rows = headlines.fetch_in_passes(requests, str(tmp_path / "answers"), url_template="mem://x/{name}", backoff_s=0.0).collect()
+    got = sorted((r["request_id"], r["attempt"], r["status_code"]) for r in rows)
+    assert got == [(1, 1, 429), (1, 2, 200), (2, 1, None), (3, 1, None), (3, 2, None), (3, 3, None)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidewire.functions.messages import value_kind
+from tidewire.functions.messages import article_struct, value_kind
 from tidewire.functions.text import canonical_url, null_if_token, safe_int, title_words
 from tidewire.functions.timestamps import load_timestamp, published_at_form
 
@@ -66,3 +66,22 @@ def test_kafka_subscription_options():
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
     }
+
+
+def test_numbers_in_messages_keep_their_digits(spark):
+    # Made-up messages: numbers as fields, within texts, beside escaped quotes and within objects.
+    values = [
+        b'{"title": 1.50, "source": 1e3, "publishedAt": -0.10, "url": 12345678901234567890123.10}',
+        b'{"title": "a \\" 1.50, : 2.0", "source": "\\\\", "publishedAt": 7, "url": null}',
+        b'{"title": {"x": 2.5}, "source": [1, "b"], "publishedAt": true, "url": "u 1"}',
+        b'{"title": "' + b"x" * 100_000 + b'", "source": 3.0}',
+        b"1.50",
+    ]
+    got = _one(spark, article_struct(F.col("v")), values, "v BINARY")
+    assert [tuple(row) if row else None for row in got] == [
+        ("1.50", "1e3", "-0.10", "12345678901234567890123.10"),
+        ('a " 1.50, : 2.0', "\\", "7", None),
+        ('{"x":2.5}', '[1,"b"]', "true", "u 1"),
+        ("x" * 100_000, "3.0", None, None),
+        None,
+    ]

@@ -55,6 +55,12 @@ def value_kind(value: Column) -> Column:
     )
 
 
+def _numbers_quoted(text: Column) -> Column:
+    """JSON text with every number outside strings put in quotes, which keeps its digits."""
+    before = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    return F.regexp_replace(text, f"(?s){before}(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+
+
 def article_struct(value: Column, kind: Column | None = None) -> Column:
     """The four article fields of a message value as a struct.
 
@@ -62,8 +68,16 @@ def article_struct(value: Column, kind: Column | None = None) -> Column:
     a missing key or JSON null gives null.  Values that are not JSON objects give nulls.
     """
     kind = value_kind(value) if kind is None else kind
-    parsed = F.from_json(value_text(value), ARTICLE_SCHEMA)
-    return F.when(kind == KIND_OBJECT, parsed)
+    text = value_text(value)
+    quoted = _numbers_quoted(text)
+    parsed, exact = F.from_json(text, ARTICLE_SCHEMA), F.from_json(quoted, ARTICLE_SCHEMA)
+
+    def field(name: str) -> Column:
+        # Objects and arrays stay as they are: the numbers in them are not text.
+        as_parsed = (quoted == text) | parsed[name].startswith("{") | parsed[name].startswith("[")
+        return F.when(as_parsed, parsed[name]).otherwise(exact[name]).alias(name)
+
+    return F.when(kind == KIND_OBJECT, F.struct(*[field(name) for name in ARTICLE_FIELDS]))
 
 
 def article_json(cols: list[str] | tuple[str, ...] = ARTICLE_FIELDS) -> Column:

@@ -2,9 +2,9 @@
 
 Pairs with Jaccard similarity at least ``t`` are found with prefix filtering: order each set's
 words from rarest to most common; two sets can only reach ``t`` when their first
-``n - ceil(t * n) + 1`` words share one.  Only those prefix words are joined, with a size
-filter, and every candidate is verified exactly.  Because prefixes hold each title's rarest
-words, the join groups stay small even when some words occur in a large share of titles.
+``n - ceil(t * n) + 2`` words share two.  Sets are joined on those pairs of prefix words, with
+a size filter, and every candidate is verified exactly.  A pair of words is much rarer than
+either of them, so the join groups stay small even where few different words are in use.
 """
 
 from __future__ import annotations
@@ -50,27 +50,38 @@ def set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of distinct word sets with Jaccard >= ``threshold``: ``wa, wb, similarity``, ``wa < wb``.
 
     ``sets`` has one row per distinct word set: ``set_key``, its sorted ``words`` and size ``n``.
-    Returns ``ka, kb, similarity`` over set keys with ``ka < kb``.
+    Returns ``ka, kb, similarity`` over set keys with ``ka < kb``.  ``threshold`` is at least 2/3, where
+    similar sets always share two words, and below 1.
     """
+    if not 2 / 3 <= threshold < 1:
+        raise ValueError(f"threshold must be from 2/3 to below 1, not {threshold}")
+    # Different sets have a word more together than they share, so small ones cannot be similar enough.
+    sets = sets.where(F.col("n") >= F.lit(threshold / (1 - threshold) - 1e-9))
     freq = sets.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("df"))
     tokens = sets.select("set_key", "n", F.explode("words").alias("w")).join(freq, "w")
     # Words per set are bounded by a title's length, so this collect stays small.
     ordered = tokens.groupBy("set_key", "n").agg(F.array_sort(F.collect_list(F.struct("df", "w"))).alias("_ord"))
-    prefix_len = F.col("n") - _ceil_times(F.col("n"), threshold) + 1
-    prefixes = ordered.select("set_key", "n", F.posexplode(F.slice("_ord", 1, prefix_len)).alias("_i", "_p")).select(
-        F.col("set_key").alias("words"), "n", F.col("_p.w").alias("w"), (F.col("_i") + 1).alias("pos")
+    prefix_len = F.col("n") - _ceil_times(F.col("n"), threshold) + 2
+    prefix = ordered.select("set_key", "n", F.slice("_ord", 1, prefix_len)["w"].alias("_prefix"))
+    word_pairs = F.transform(
+        "_prefix",
+        lambda first, i: F.transform(
+            F.slice("_prefix", i + 2, F.size("_prefix")),
+            lambda second, j: F.struct(first.alias("w1"), second.alias("w2"), (i + j + 2).alias("pos")),
+        ),
     )
+    prefixes = prefix.select(F.col("set_key").alias("words"), "n", F.inline(F.flatten(word_pairs)))
     left, right = prefixes.alias("l"), prefixes.alias("r")
-    # Positional filter: the words of a set before a shared word at positions i and j are
-    # outside the other set's earlier words, so the overlap is at most 1 + min(na - i, nb - j).
-    # The bound only falls for later shared words, so testing each match on its own keeps
-    # exactly the pairs whose first shared word passes.
+    # Positional filter: where the second shared word is at positions i and j, the overlap is at
+    # most 2 + min(na - i, nb - j).  The bound only falls for later shared words, so testing each
+    # match on its own keeps exactly the pairs whose first two shared words pass.
     needed = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("l.n") + F.col("r.n")) - F.lit(1e-9))
-    bound = F.least(F.col("l.n") - F.col("l.pos"), F.col("r.n") - F.col("r.pos")) + 1
+    bound = F.least(F.col("l.n") - F.col("l.pos"), F.col("r.n") - F.col("r.pos")) + 2
     cand = (
         left.join(
             right,
-            (F.col("l.w") == F.col("r.w"))
+            (F.col("l.w1") == F.col("r.w1"))
+            & (F.col("l.w2") == F.col("r.w2"))
             & (F.col("l.words") < F.col("r.words"))
             & (F.col("r.n") >= _ceil_times(F.col("l.n"), threshold))
             & (F.col("l.n") >= _ceil_times(F.col("r.n"), threshold))

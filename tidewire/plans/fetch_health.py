@@ -11,7 +11,7 @@ from tidewire.operators.order_stats import lower_median
 from tidewire.operators.publishing import publish_files, publish_kafka
 from tidewire.sources.catalog import read_table
 from tidewire.sources.snapshots import variant_string
-from tidewire.workspace import new_run_dir
+from tidewire.workspace import new_run_dir, written_once
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def responses_to_topic(
     ``run_dir/publish_summary``.  A failed write fails the job.  Returns the flattened articles.
     """
     answers, requests = _answers(spark, data_dir), _requests(spark, data_dir)
-    flattened = flatten_answers(answers, requests)
+    flattened = written_once(flatten_answers(answers, requests), "flattened_answers")
     run = run_dir or new_run_dir(spark, "responses_to_topic")
     if kafka_servers:
         publish_kafka(flattened, kafka_servers)

@@ -17,8 +17,9 @@ import time
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Task code of this module is shipped by value, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -107,6 +108,40 @@ def fetch_headlines(
     return src.mapInPandas(call_all, FETCH_SCHEMA)
 
 
+def fetch_in_passes(
+    requests: DataFrame,
+    folder: str,
+    url_template: str = DEFAULT_URL_TEMPLATE,
+    api_key: str | None = None,
+    timeout_s: float = 30.0,
+    parallelism: int | None = None,
+    max_attempts: int = 3,
+    backoff_s: float = 300.0,
+) -> DataFrame:
+    """Call the API for all requests, then again for those that failed for the moment.
+
+    Each pass is written under ``folder`` before the next one, so no task waits and a lost executor
+    repeats only calls of the running pass.  Pass ``k`` starts ``backoff_s * 2 ** (k - 2)`` seconds after
+    the one before.  ``parallelism`` calls run at once, by default as many as the cluster has cores.
+    Returns the written answers, one row per attempt, as ``fetch_headlines`` gives them.
+    """
+    spark = requests.sparkSession
+    parallelism = parallelism or spark.sparkContext.defaultParallelism
+    todo, passes = requests, []
+    for attempt in range(1, max_attempts + 1):
+        if attempt > 1:
+            time.sleep(backoff_s * 2 ** (attempt - 2))
+        answers = fetch_headlines(todo, url_template, api_key, timeout_s, parallelism, max_attempts=1)
+        passes.append(f"{folder}/pass-{attempt}")
+        written = save_answers(answers.withColumn("attempt", F.lit(attempt)), passes[-1])
+        timed_out = F.col("status_code").isNull() & F.col("error").rlike("TimeoutError|timed out")
+        failed = written.where(F.col("status_code").isin(*RETRY_STATUS) | timed_out).select("request_id")
+        if failed.isEmpty():
+            break
+        todo = requests.join(failed, "request_id", "left_semi").select(*requests.columns)
+    return spark.read.parquet(*passes)
+
+
 def save_answers(answers: DataFrame, path: str) -> DataFrame:
     """Write fetched answers once and return them read back, so later steps never refetch."""
     answers.write.mode("errorifexists").parquet(path)
