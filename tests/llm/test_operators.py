@@ -225,6 +225,24 @@ def test_boilerplate_documents_are_rejected_and_copies_kept(spark):
     assert not any(judged[i]["kept"] for i in range(40)) and all(judged[100 + i]["kept"] for i in range(40))
 
 
+def test_groups_of_copies_count_once_for_boilerplate(spark):
+    pick = random.Random(5)
+    say = lambda n: " ".join("".join(pick.choice("aeioustnr") for _ in range(6)) for _ in range(n))
+    notice, copied, lines = say(60), say(40), [say(40) for _ in range(4)]
+
+    def near_copy() -> str:
+        edited = [line.split() for line in lines]
+        edited[pick.randrange(4)][pick.randrange(40)] = say(1)
+        return "\n".join(map(" ".join, edited))
+
+    # Pages that are mostly one notice, many copies of another page under it, and near copies of a third.
+    texts = [f"{say(9)}\n{notice}" for _ in range(60)] + [f"{copied}\n{notice}"] * 60 + [near_copy() for _ in range(400)]
+    rows = [(i, text, "a") for i, text in enumerate(texts)]
+    judged = by_id(quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=20))
+    assert not any(r["base_failed"] for r in judged.values())
+    assert [judged[i]["kept"] for i in range(len(texts))] == [False] * 60 + [True] * 460
+
+
 def test_url_rules_and_links(spark):
     rows = [
         (1, "http://good.org/fr/a", '<a href="https://mid.io/x">'),
