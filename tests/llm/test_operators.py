@@ -259,6 +259,13 @@ def test_url_rules_and_links(spark):
     assert (found[6]["host"], found[6]["path"], found[6]["rule"]) == ("", "", None)
 
 
+def test_every_host_that_mainly_links_to_a_blocked_one_is_blocked(spark):
+    bad, fine = "<a href=http://bad.net/q>", "".join(f"<a href=http://fine{k}.io/>" for k in range(9))
+    rows = [(i, f"http://farm{i}.io/", bad) for i in range(30)] + [(30, "http://mixed.io/", bad + fine), (31, "http://above.io/", "<a href=http://farm1.io/>")]
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(32)] == ["block"] * 30 + ["allow", "block"]
+
+
 @pytest.mark.parametrize(
     "operator",
     [

@@ -2,8 +2,9 @@
 
 Rules judge the urls that they fit.  Their verdicts also seed two scores per host: trust follows
 links forwards (personalised PageRank), as good hosts seldom link to bad ones, and distrust follows
-them backwards, to hosts that link to blocked ones.  A host whose distrust exceeds its trust by
-more than a threshold is blocked where no rule says otherwise.
+them backwards, to hosts that link to blocked ones.  A host takes on the mean distrust of what its links
+lead to, however many other hosts link there too.  A host whose distrust exceeds its trust by more than a
+threshold is blocked where no rule says otherwise.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tidewire.llm.tables import stored, table
 
 ALLOW, BLOCK = "allow", "block"
-#: The share of a score that is passed on over links; the rest comes from a host's own seeds.
+#: The weight of what reaches a host over links; the rest of its score comes from its own seeds.
 DAMPING = 0.85
 #: Half of what a host has from its own seeds when rules block all its pages.
 MAX_DISTRUST = 0.5 * (1 - DAMPING)
@@ -86,13 +87,16 @@ def seed_scores(urls: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def host_edges(links: DataFrame) -> DataFrame:
-    """``kind, source, target, weight`` along which the scores flow; weights from a host add up to 1."""
-    counted = links.groupBy("source", url_host(F.col("url")).alias("target")).agg(F.count(F.lit(1)).alias("n"))
-    forwards = counted.where("target != ''").select(F.lit("trust").alias("kind"), "source", "target", "n")
-    backwards = forwards.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "n")
-    both = forwards.unionByName(backwards)
-    totals = both.groupBy("kind", "source").agg(F.sum("n").alias("total"))
-    return both.join(totals, ["kind", "source"]).select("kind", "source", "target", (F.col("n") / F.col("total")).alias("weight"))
+    """``kind, source, target, weight`` along which the scores flow.
+
+    A link weighs its share of the linking host's links in both directions.  So a host divides its trust among
+    the hosts it links to, and its distrust is a mean over them, which does not shrink with their other linkers.
+    """
+    counted = links.groupBy("source", url_host(F.col("url")).alias("target")).agg(F.count(F.lit(1)).alias("n")).where("target != ''")
+    totals = counted.groupBy("source").agg(F.sum("n").alias("total"))
+    weighted = counted.join(totals, "source").withColumn("weight", F.col("n") / F.col("total"))
+    forwards = weighted.select(F.lit("trust").alias("kind"), "source", "target", "weight")
+    return forwards.unionByName(weighted.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
 
 
 def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
