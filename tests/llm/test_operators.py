@@ -95,6 +95,22 @@ def test_domain_scores_prefer_the_target(spark):
     assert scored[90]["score"] == scored[91]["score"] == 0 and scored[90]["n_words"] == 0
 
 
+@pytest.mark.parametrize("one_in", [1, 50, 1 << 22])
+def test_domain_losses_rest_on_exact_counts(spark, docs, texts, monkeypatch, one_in):
+    monkeypatch.setattr(domain_scores, "FREQUENT_ONE_IN", one_in)
+    split = {i: text.lower().split() for i, text in texts.items()}
+    ngrams = {i: [*words, *zip(words, words[1:], strict=False)] for i, words in split.items()}
+    every = collections.Counter(g for found in ngrams.values() for g in found)
+    target = collections.Counter(g for i, found in ngrams.items() if i < 30 for g in found)
+    scale, size = target.total() / every.total(), target.total() + len(every)
+    scored = by_id(domain_scores.score_documents(docs, docs.where("doc_id < 30")))
+    assert scored.keys() == texts.keys()
+    for i, found in ngrams.items():
+        losses = [[np.log(size / (n + 1)) for n in counts] for counts in ([target[g] for g in found], [every[g] * scale for g in found])]
+        expected = [np.mean(loss) if found else 0 for loss in losses]
+        assert [scored[i]["target_loss"], scored[i]["corpus_loss"]] == pytest.approx(expected) and scored[i]["n_words"] == len(split[i])
+
+
 def test_token_counts_equal_the_library_and_are_reused(spark, docs, texts):
     from tokenizers import Tokenizer
 
