@@ -99,16 +99,21 @@ def test_domain_scores_prefer_the_target(spark):
 def test_domain_losses_rest_on_exact_counts(spark, docs, texts, monkeypatch, one_in):
     monkeypatch.setattr(domain_scores, "FREQUENT_ONE_IN", one_in)
     split = {i: text.lower().split() for i, text in texts.items()}
-    ngrams = {i: [*words, *zip(words, words[1:], strict=False)] for i, words in split.items()}
-    every = collections.Counter(g for found in ngrams.values() for g in found)
-    target = collections.Counter(g for i, found in ngrams.items() if i < 30 for g in found)
-    scale, size = target.total() / every.total(), target.total() + len(every)
+    pairs = {i: list(zip(["", *words], [*words, ""], strict=True)) if words else [] for i, words in split.items()}
     scored = by_id(domain_scores.score_documents(docs, docs.where("doc_id < 30")))
     assert scored.keys() == texts.keys()
-    for i, found in ngrams.items():
-        losses = [[np.log(size / (n + 1)) for n in counts] for counts in ([target[g] for g in found], [every[g] * scale for g in found])]
-        expected = [np.mean(loss) if found else 0 for loss in losses]
-        assert [scored[i]["target_loss"], scored[i]["corpus_loss"]] == pytest.approx(expected) and scored[i]["n_words"] == len(split[i])
+    every = collections.Counter(p for found in pairs.values() for p in found)
+    target = collections.Counter(p for i, found in pairs.items() if i < 30 for p in found)
+    scale, size = target.total() / every.total(), len({first for first, _ in every})
+    for name, counts, by in (("target_loss", target, 1), ("corpus_loss", every, scale)):
+        before = collections.Counter()
+        for (first, _), n in counts.items():
+            before[first] += n
+        # Given any word, the probabilities of all that may follow add up to one.
+        assert sum((counts["", w] * by + 1) / (before[""] * by + size) for w in {w for _, w in every}) == pytest.approx(1)
+        for i, found in pairs.items():
+            losses = [-np.log((counts[p] * by + 1) / (before[p[0]] * by + size)) for p in found]
+            assert scored[i][name] == pytest.approx(np.mean(losses) if found else 0) and scored[i]["n_words"] == len(split[i])
 
 
 def test_token_counts_equal_the_library_and_are_reused(spark, docs, texts):
