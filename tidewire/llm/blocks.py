@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,8 @@ def usable(vector: str, also_zero: bool = True) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     other = F.lit(True) if also_zero else F.exists(vector, lambda x: x != 0)
     return F.coalesce(finite & other, F.lit(False))
+
+
+def apart(df: DataFrame) -> DataFrame:
+    """``df`` with columns of its own, so that it can be grouped together with a table it comes from."""
+    return df.select(*[F.col(name).alias(name) for name in df.columns])

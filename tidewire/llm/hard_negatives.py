@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.llm.blocks import best_of, dealt, every_part, matrix, same_width, usable
+from tidewire.llm.blocks import apart, best_of, dealt, every_part, matrix, same_width, usable
 from tidewire.llm.tables import stored
 
 #: Anchors and rows of one cell.
@@ -107,15 +107,13 @@ def search_in_ranges(anchors: DataFrame, rows: DataFrame, same_label: bool, coun
     groups = max(1, math.ceil(n_rows / CELL_ROWS), min(2 * spark.sparkContext.defaultParallelism, n_rows // STEP_ROWS))
     columns = ("vec_id", "label", "vector")
     row_cells = rows.select(*columns, dealt("vec_id", groups).alias("group"), every_part(blocks).alias("block"))
-    # Columns are named anew, as both sides may come from one table.
-    own = [F.col(name).alias(name) for name in (*columns, "least", "most")]
-    anchor_cells = anchors.select(*own, dealt("vec_id", blocks).alias("block"), every_part(groups).alias("group"))
+    anchor_cells = anchors.select(*columns, "least", "most", dealt("vec_id", blocks).alias("block"), every_part(groups).alias("group"))
 
     def compare(some_anchors: pa.Table, some_rows: pa.Table) -> pa.Table:
         return best_in_ranges(some_anchors, some_rows, same_label, count)
 
     found = (
-        anchor_cells.groupBy("block", "group")
+        apart(anchor_cells).groupBy("block", "group")
         .cogroup(row_cells.groupBy("block", "group"))
         .applyInArrow(compare, "anchor_id long, most double, vec_id long, score long")
     )
