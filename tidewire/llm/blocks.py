@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -50,6 +50,14 @@ def usable(vector: str, also_zero: bool = True) -> Column:
     return F.coalesce(finite & other, F.lit(False))
 
 
+def by_cell(df: DataFrame, cells: int, *keys: str) -> GroupedData:
+    """``df`` grouped by cell, with several partitions for each so that few cells share a task.
+
+    Left alone, Spark would put small cells together, though each may take long.
+    """
+    return df.repartition(4 * cells, *keys).groupBy(*keys)
+
+
 def apart(df: DataFrame) -> DataFrame:
     """``df`` with columns of its own, so that it can be grouped together with a table it comes from."""
     return df.select(*[F.col(name).alias(name) for name in df.columns])

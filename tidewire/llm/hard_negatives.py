@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.llm.blocks import apart, best_of, dealt, every_part, matrix, same_width, usable
+from tidewire.llm.blocks import apart, best_of, by_cell, dealt, every_part, matrix, same_width, usable
 from tidewire.llm.tables import stored
 
 #: Anchors and rows of one cell.
@@ -113,8 +113,8 @@ def search_in_ranges(anchors: DataFrame, rows: DataFrame, same_label: bool, coun
         return best_in_ranges(some_anchors, some_rows, same_label, count)
 
     found = (
-        apart(anchor_cells).groupBy("block", "group")
-        .cogroup(row_cells.groupBy("block", "group"))
+        by_cell(apart(anchor_cells), blocks * groups, "block", "group")
+        .cogroup(by_cell(row_cells, blocks * groups, "block", "group"))
         .applyInArrow(compare, "anchor_id long, most double, vec_id long, score long")
     )
     order = Window.partitionBy("anchor_id", "most").orderBy(F.desc("score"), "vec_id")

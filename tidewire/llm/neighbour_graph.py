@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewire.llm.blocks import apart, best_of, dealt, matrix, usable
+from tidewire.llm.blocks import apart, best_of, by_cell, dealt, matrix, usable
 from tidewire.llm.tables import Stored, stored, table
 
 #: Neighbours that each node keeps, and of the nodes that keep it, how many count as neighbours too.
@@ -30,15 +30,15 @@ NEIGHBOURS = 40
 START_GROUPS = 3
 GROUP_NODES = 1024
 #: Most rounds of the descent; it ends earlier once fewer than this share of the neighbours changes.
-ROUNDS = 6
+ROUNDS = 5
 SETTLED = 0.02
 #: Nodes a search holds, how many of them it follows in one step, and its most steps.
-POOL = 200
-FOLLOWED = 80
-STEPS = 7
+POOL = 150
+FOLLOWED = 60
+STEPS = 6
 #: Nodes, and queries, of one cell.
 CELL_NODES = 8192
-CELL_QUERIES = 128
+CELL_QUERIES = 512
 #: Neighbour lists compared at once.
 LISTS = 256
 
@@ -82,7 +82,7 @@ def best_lists(parts: DataFrame, parts_of: int) -> DataFrame:
     def merge(lists: pa.Table) -> pa.Table:
         return _lists(*_flat(lists.drop_columns(["cell"])), NEIGHBOURS)
 
-    return parts.withColumn("cell", dealt("node", parts_of)).groupBy("cell").applyInArrow(merge, _LISTS_DDL)
+    return by_cell(parts.withColumn("cell", dealt("node", parts_of)), parts_of, "cell").applyInArrow(merge, _LISTS_DDL)
 
 
 def first_lists(nodes: DataFrame, count: int) -> DataFrame:
@@ -107,12 +107,14 @@ def first_lists(nodes: DataFrame, count: int) -> DataFrame:
 
 
 def linked(graph: DataFrame) -> DataFrame:
-    """``node, other, fresh``: the neighbours of each node, and the best of the nodes that have it as one."""
-    edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "scores", "fresh"))).withColumnRenamed("neighbours", "other")
-    nearest = Window.partitionBy("other").orderBy(F.desc("scores"), "node")
+    """``node, others, fresh``: the neighbours of each node, and in a row of their own the best of those that have it as one."""
+    edges = graph.select(F.col("node").alias("other"), F.inline(F.arrays_zip("neighbours", "scores", "fresh")))
+    nearest = Window.partitionBy("neighbours").orderBy(F.desc("scores"), "other")
     back = edges.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= NEIGHBOURS)
-    both = edges.select("node", "other", "fresh").unionByName(back.select(F.col("other").alias("node"), F.col("node").alias("other"), "fresh"))
-    return both.groupBy("node", "other").agg(F.min("fresh").alias("fresh"))
+    lists = back.groupBy(F.col("neighbours").alias("node")).agg(F.collect_list(F.struct("other", "fresh")).alias("back"))
+    return graph.select("node", F.col("neighbours").alias("others"), "fresh").unionByName(
+        lists.select("node", F.col("back.other").alias("others"), F.col("back.fresh").alias("fresh"))
+    )
 
 
 def compared_neighbours(links: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -120,12 +122,17 @@ def compared_neighbours(links: pa.Table, vectors: pa.Table) -> pa.Table:
     order = np.argsort(vectors["other"].to_numpy())
     ids, worst = vectors["other"].to_numpy()[order], vectors["worst"].to_numpy()[order]
     rows = matrix(vectors["vector"], np.float32)[order]
+    lengths = links["others"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+    others, fresh = (links[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in ("others", "fresh"))
     # The node itself is one of those compared.
     owners = np.unique(links["node"].to_numpy())
-    owner = np.r_[links["node"].to_numpy(), owners]
-    place = np.searchsorted(ids, np.r_[links["other"].to_numpy(), owners])
-    fresh = np.r_[links["fresh"].to_numpy(zero_copy_only=False), np.zeros(len(owners), bool)]
-    by_owner = np.argsort(owner, kind="stable")
+    owner = np.r_[np.repeat(links["node"].to_numpy(), lengths), owners]
+    place = np.searchsorted(ids, np.r_[others, owners])
+    fresh = np.r_[fresh, np.zeros(len(owners), bool)]
+    by_owner = np.lexsort((fresh, place, owner))
+    repeated = np.zeros(len(owner), bool)
+    repeated[1:] = (np.diff(owner[by_owner]) == 0) & (np.diff(place[by_owner]) == 0)
+    by_owner = by_owner[~repeated]
     owner, place, fresh = owner[by_owner], place[by_owner], fresh[by_owner]
     starts = np.r_[np.searchsorted(owner, owners), len(owner)]
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
@@ -156,8 +163,10 @@ def neighbour_graph(nodes: DataFrame, count: int) -> DataFrame:
         known = nodes.join(worst, "node", "left").select(
             F.col("node").alias("other"), "vector", F.coalesce("worst", F.lit(float("-inf")).cast("float")).alias("worst")
         )
-        needed = links.select("cell", F.explode(F.array("node", "other")).alias("other")).distinct().join(known, "other")
-        found = links.groupBy("cell").cogroup(apart(needed).groupBy("cell")).applyInArrow(lambda l, v: compared_neighbours(l, v), _LISTS_DDL)
+        needed = links.select("cell", F.explode("others").alias("other")).unionByName(links.select("cell", F.col("node").alias("other")))
+        needed = needed.distinct().join(known, "other")
+        sides = by_cell(links, parts, "cell").cogroup(by_cell(apart(needed), parts, "cell"))
+        found = sides.applyInArrow(lambda lists, vectors: compared_neighbours(lists, vectors), _LISTS_DDL)
         old = graph.rows.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False)))
         before, graph = graph, Stored(best_lists(old.unionByName(found), parts), "neighbours")
         before.discard()
@@ -196,8 +205,9 @@ def followed_links(pools: pa.Table, around: pa.Table) -> pa.Table:
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
     """``node, pool``: for each of ``queries`` (``node``) the nodes with the greatest inner products found, best first."""
     spark = nodes.sparkSession
-    around = stored(linked(graph).groupBy("node").agg(F.collect_list("other").alias("others")), "neighbours_both_ways")
-    start = queries.join(nodes, "node").withColumn("cell", dealt("node", cells(spark, queries.count(), CELL_QUERIES)))
+    around = stored(linked(graph).groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")), "neighbours_both_ways")
+    parts = cells(spark, queries.count(), CELL_QUERIES)
+    start = queries.join(nodes, "node").withColumn("cell", dealt("node", parts))
     own = F.aggregate("vector", F.lit(0.0).cast("float"), lambda total, x: (total + x * x).cast("float"))
     pools = Stored(
         start.select("node", "cell", "vector", F.array("node").alias("pool"), F.array(own).alias("scores"), F.array(F.lit(False)).alias("followed")),
@@ -212,7 +222,8 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
         here = lists.rows.withColumn("vector", F.lit(None).cast("array<float>")).unionByName(
             met.withColumn("others", F.lit(None).cast("array<long>"))
         )
-        stepped = pools.rows.groupBy("cell").cogroup(apart(here).groupBy("cell")).applyInArrow(lambda p, a: followed_links(p, a), _POOLS_DDL)
+        sides = by_cell(pools.rows, parts, "cell").cogroup(by_cell(apart(here), parts, "cell"))
+        stepped = sides.applyInArrow(lambda some, around: followed_links(some, around), _POOLS_DDL)
         before, pools = pools, Stored(stepped, "search_pools")
         before.discard()
         lists.discard()
