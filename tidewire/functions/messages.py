@@ -23,6 +23,9 @@ KIND_MALFORMED = "malformed"
 KIND_NOT_OBJECT = "not_object"
 KIND_OBJECT = "object"
 
+# A key followed by a number, or text that looks like it.
+NUMBER_VALUE_PATTERN = r'":\s*-?[0-9]'
+
 
 def value_text(value: Column) -> Column:
     """Message bytes as text (the bytes are kept as they are)."""
@@ -30,12 +33,12 @@ def value_text(value: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """True for exactly one JSON value; objects that repeat a key are not accepted.
+    """True for exactly one JSON value, whatever keys its objects repeat.
 
     The text is parsed as the only element of an array, as parsers ignore what follows a value.
     """
-    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return only.isNotNull() & F.try_variant_get(only, "$[1]", "variant").isNull()
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)) == 1, F.lit(False))
 
 
 def value_kind(value: Column) -> Column:
@@ -65,19 +68,28 @@ def article_struct(value: Column, kind: Column | None = None) -> Column:
     """The four article fields of a message value as a struct.
 
     Strings are kept untrimmed, numbers as their digits and objects as compact JSON text;
-    a missing key or JSON null gives null.  Values that are not JSON objects give nulls.
+    a missing key or JSON null gives null, and of a repeated key the last value counts.  Values
+    that are not JSON objects give nulls.
     """
     kind = value_kind(value) if kind is None else kind
     text = value_text(value)
-    quoted = _numbers_quoted(text)
-    parsed, exact = F.from_json(text, ARTICLE_SCHEMA), F.from_json(quoted, ARTICLE_SCHEMA)
+    parsed = F.from_json(text, ARTICLE_SCHEMA)
+    exact = F.from_json(_numbers_quoted(text), ARTICLE_SCHEMA)
 
     def field(name: str) -> Column:
         # Objects and arrays stay as they are: the numbers in them are not text.
-        as_parsed = (quoted == text) | parsed[name].startswith("{") | parsed[name].startswith("[")
-        return F.when(as_parsed, parsed[name]).otherwise(exact[name]).alias(name)
+        nested = parsed[name].startswith("{") | parsed[name].startswith("[")
+        return F.when(nested, parsed[name]).otherwise(exact[name]).alias(name)
+
+    # Few messages hold a number, and only those are parsed a second time.
+    may_hold_number = text.rlike(NUMBER_VALUE_PATTERN)
+    fields = F.when(may_hold_number, F.struct(*[field(name) for name in ARTICLE_FIELDS])).otherwise(parsed)
+    return F.when(kind == KIND_OBJECT, fields)
+
 
-    return F.when(kind == KIND_OBJECT, F.struct(*[field(name) for name in ARTICLE_FIELDS]))
+def article_columns(value: Column) -> Column:
+    """The four article fields of a message value as columns, for a select; every message is parsed once."""
+    return F.inline_outer(F.array(article_struct(value)))
 
 
 def article_json(cols: list[str] | tuple[str, ...] = ARTICLE_FIELDS) -> Column:

@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.functions.messages import ARTICLE_FIELDS, article_struct, value_kind
+from tidewire.functions.messages import article_columns, value_kind
 from tidewire.functions.timestamps import load_timestamp
 from tidewire.sources.snapshots import variant_string
 
 DEFAULT_PAGE_SIZE = 10
 
 
+@contextmanager
+def last_of_repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Within it, expressions that parse JSON bodies take the last value of a repeated key.
+
+    They would otherwise give null for the whole body.  Spark fixes this when an expression is put
+    in a DataFrame, not when it runs.
+    """
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", before)
+
+
 def topic_articles(records: DataFrame) -> DataFrame:
     """Parse topic records into article fields with their position and time.
 
     Columns: ``topic, partition, offset, timestamp, title, source, publishedAt, url,
     published_at``; ``published_at`` is publishedAt converted by the load's rule.
     """
-    parsed = records.select(
-        "topic", "partition", "offset", "timestamp", article_struct(F.col("value")).alias("_a")
-    )
-    return parsed.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        *[F.col("_a")[name].alias(name) for name in ARTICLE_FIELDS],
-    ).withColumn("published_at", load_timestamp(F.col("publishedAt")))
+    parsed = records.select("topic", "partition", "offset", "timestamp", article_columns(F.col("value")))
+    return parsed.withColumn("published_at", load_timestamp(F.col("publishedAt")))
 
 
 def message_kinds(records: DataFrame) -> DataFrame:
@@ -62,11 +72,12 @@ def flatten_answers(answers: DataFrame, requests: DataFrame) -> DataFrame:
     """
     ok = distinct_answers(answers.where(F.col("status_code") == 200).select("request_id", "attempt", "body"))
     sized = ok.join(requests.select("request_id", "page_size"), "request_id", "left")
-    exploded = sized.select(
-        "request_id",
-        "attempt",
-        F.posexplode(F.slice(answer_articles(F.col("body")), 1, page_limit(F.col("page_size")))).alias("pos", "e"),
-    )
+    with last_of_repeated_keys(answers.sparkSession):
+        exploded = sized.select(
+            "request_id",
+            "attempt",
+            F.posexplode(F.slice(answer_articles(F.col("body")), 1, page_limit(F.col("page_size")))).alias("pos", "e"),
+        )
     e = F.col("e")
     source = F.variant_get(e, "$.source", "variant")
     return exploded.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.timestamps import ntz_micros
-from tidewire.operators.articles import answer_articles, distinct_answers, flatten_answers, page_limit
+from tidewire.operators.articles import answer_articles, distinct_answers, flatten_answers, last_of_repeated_keys, page_limit
 from tidewire.operators.order_stats import lower_median
 from tidewire.operators.publishing import publish_files, publish_kafka
 from tidewire.sources.catalog import read_table
@@ -36,15 +36,14 @@ def summarize_publish(answers: DataFrame, flattened: DataFrame) -> DataFrame:
     body = F.try_parse_json(F.col("body"))
     is_object = F.schema_of_variant(body).startswith("OBJECT")
     body_message = F.when(is_object, variant_string(F.variant_get(body, "$.message", "variant")))
-    ans = distinct_answers(answers)
+    with last_of_repeated_keys(answers.sparkSession):
+        ans = distinct_answers(answers).withColumn("_message", F.coalesce(body_message, F.col("error")))
     return ans.join(sent, ["request_id", "attempt"], "left").select(
         "request_id",
         "attempt",
         "status_code",
         F.when(F.col("status_code") == 200, F.coalesce(F.col("_sent"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("articles_sent"),
-        F.when(F.col("status_code") == 200, F.lit(None).cast("string"))
-        .otherwise(F.coalesce(body_message, F.col("error")))
-        .alias("message"),
+        F.when(F.col("status_code") == 200, F.lit(None).cast("string")).otherwise(F.col("_message")).alias("message"),
     )
 
 
@@ -107,22 +106,24 @@ def _ok_answers_with_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful answers listing more articles than the request's page size."""
-    a = _ok_answers_with_limit(spark, data_dir).select(
-        "request_id",
-        "attempt",
-        page_limit(F.col("page_size")).alias("limit"),
-        F.size(answer_articles(F.col("body"))).cast("int").alias("listed"),
-    )
+    with last_of_repeated_keys(spark):
+        a = _ok_answers_with_limit(spark, data_dir).select(
+            "request_id",
+            "attempt",
+            page_limit(F.col("page_size")).alias("limit"),
+            F.size(answer_articles(F.col("body"))).cast("int").alias("listed"),
+        )
     return a.where(F.col("listed") > F.col("limit")).withColumn("cut", F.col("listed") - F.col("limit"))
 
 
-def empty_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful answers with no articles: the key is missing, null, or an empty array."""
-    ok = distinct_answers(
-        _answers(spark, data_dir).where(F.col("status_code") == 200).select("request_id", "attempt", "body")
-    )
+def empty_reasons(answers: DataFrame) -> DataFrame:
+    """``request_id, attempt, reason`` of the answers (``request_id, attempt, body``) that hold no articles.
+
+    The reason is ``missing``, ``null`` or ``empty``, after what the body has under ``articles``.  A body
+    that is null, broken or no object is another kind of fault and gives no row.
+    """
     body = F.try_parse_json(F.col("body"))
-    is_object = F.schema_of_variant(body).startswith("OBJECT")
+    is_object = F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
     arts = F.variant_get(body, "$.articles", "variant")
     reason = (
         F.when(~is_object, F.lit(None))
@@ -130,7 +131,39 @@ def empty_answers(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.is_variant_null(arts), F.lit("null"))
         .when(F.schema_of_variant(arts).startswith("ARRAY") & (F.size(answer_articles(F.col("body"))) == 0), F.lit("empty"))
     )
-    return ok.select("request_id", "attempt", reason.alias("reason")).where(F.col("reason").isNotNull())
+    with last_of_repeated_keys(answers.sparkSession):
+        return answers.select("request_id", "attempt", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def empty_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful answers with no articles: the key is missing, null, or an empty array."""
+    ok = _answers(spark, data_dir).where(F.col("status_code") == 200)
+    return empty_reasons(distinct_answers(ok.select("request_id", "attempt", "body")))
+
+
+def new_articles_by_answer(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per successful answer, its distinct urls and how many of them no earlier answer had.
+
+    Answers are taken by ``fetched_at``, then request and attempt.  Each url is credited to the least
+    answer that has it, an aggregate that needs no order over all answers.
+
+    Columns: ``request_id, attempt, fetched_at, articles, new_articles``.
+    """
+    answer = ["request_id", "attempt"]
+    ok = distinct_answers(answers.where(F.col("status_code") == 200).select(*answer, "fetched_at"))
+    urls = flatten_answers(answers, requests).where(F.col("url").isNotNull()).select(*answer, "url").distinct()
+    seen = urls.join(ok, answer)
+    first = seen.groupBy("url").agg(F.min(F.struct("fetched_at", *answer)).alias("_first")).select("_first.request_id", "_first.attempt")
+    listed = seen.groupBy(*answer).agg(F.count(F.lit(1)).alias("articles"))
+    fresh = first.groupBy(*answer).agg(F.count(F.lit(1)).alias("new_articles"))
+    return ok.join(listed, answer, "left").join(fresh, answer, "left").select(
+        *answer, "fetched_at", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("articles", "new_articles")]
+    )
+
+
+def poll_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per successful answer, how many of its articles were new, to choose how often to poll."""
+    return new_articles_by_answer(_answers(spark, data_dir), _requests(spark, data_dir))
 
 
 def delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,3 +247,10 @@ ARTICLE_FIRST_FETCH_SQL = f"""
 SELECT t.url, min(a.fetched_at) AS first_seen, max(a.fetched_at) AS last_seen,
   count(DISTINCT (t.request_id, t.attempt)) AS answers
 FROM ({RESPONSES_TO_TOPIC_SQL}) t JOIN {_ANSWERS} a USING (request_id, attempt) WHERE t.url IS NOT NULL GROUP BY t.url"""
+POLL_NEW_ARTICLES_SQL = f"""
+WITH ok AS (SELECT request_id, attempt, fetched_at FROM {_ANSWERS} a WHERE status_code = 200),
+u AS (SELECT DISTINCT ok.request_id, ok.attempt, ok.fetched_at, t.url
+      FROM ({RESPONSES_TO_TOPIC_SQL}) t JOIN ok USING (request_id, attempt) WHERE t.url IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, request_id, attempt) AS n FROM u)
+SELECT ok.request_id, ok.attempt, ok.fetched_at, count(r.url) AS articles, count(r.url) FILTER (WHERE r.n = 1) AS new_articles
+FROM ok LEFT JOIN r USING (request_id, attempt) GROUP BY ALL"""
