@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tidewire.operators.articles import flatten_answers
-from tidewire.plans.fetch_health import summarize_publish
+from tidewire.plans.fetch_health import empty_reasons, summarize_publish
 
 # Made-up answers: (request_id, attempt, status_code, body, error).
 ANSWERS = [
@@ -89,3 +89,21 @@ def test_failed_calls_are_repeated_in_a_later_pass(spark, monkeypatch, tmp_path)
     rows = headlines.fetch_in_passes(requests, str(tmp_path / "answers"), url_template="mem://x/{name}", backoff_s=0.0).collect()
     got = sorted((r["request_id"], r["attempt"], r["status_code"]) for r in rows)
     assert got == [(1, 1, 429), (1, 2, 200), (2, 1, None), (3, 1, None), (3, 2, None), (3, 3, None)]
+
+
+# Made-up answers that repeat a key, and some that are no objects.
+REPEATED = [
+    (1, 1, 200, '{"status":"ok","status":"ok","articles":[{"title":"a","title":"b"}]}', None),
+    (2, 1, 200, '{"articles":[{"title":"a"}],"articles":[]}', None),
+    (3, 1, 200, "{broken", None),
+    (4, 1, 200, None, None),
+    (5, 1, 200, "[]", None),
+    (6, 1, 200, '{"x":1,"x":2}', None),
+]
+
+
+def test_last_of_repeated_keys_counts(spark):
+    _, requests = _frames(spark)
+    answers = spark.createDataFrame(REPEATED, "request_id BIGINT, attempt INT, status_code INT, body STRING, error STRING")
+    assert [(r["request_id"], r["title"]) for r in flatten_answers(answers, requests).collect()] == [(1, "b")]
+    assert {(r["request_id"], r["reason"]) for r in empty_reasons(answers).collect()} == {(2, "empty"), (6, "missing")}

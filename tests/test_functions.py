@@ -85,3 +85,9 @@ def test_numbers_in_messages_keep_their_digits(spark):
         ("x" * 100_000, "3.0", None, None),
         None,
     ]
+
+
+def test_last_value_of_a_repeated_key_is_the_messages(spark):
+    texts = ['{"title":"a","title":"b"}', '{"title":1.50,"url":"u","url":2}', '{"title":{"n":1.50}}', '{"title":"x\\": 5"}', "{'title':'a'}"]
+    rows = _one(spark, article_struct(F.col("v")), [bytearray(t.encode()) for t in texts], "v BINARY")
+    assert [r and (r["title"], r["url"]) for r in rows] == [("b", None), ("1.50", "2"), ('{"n":1.5}', None), ('x": 5', None), None]
