@@ -37,7 +37,7 @@ POOL = 150
 FOLLOWED = 60
 STEPS = 6
 #: Nodes, and queries, of one cell.
-CELL_NODES = 8192
+CELL_NODES = 12_000
 CELL_QUERIES = 512
 #: Neighbour lists compared at once.
 LISTS = 256
@@ -119,15 +119,14 @@ def linked(graph: DataFrame) -> DataFrame:
 
 def compared_neighbours(links: pa.Table, vectors: pa.Table) -> pa.Table:
     """Partial lists from comparing the neighbours of each node with one another and with the node."""
-    order = np.argsort(vectors["other"].to_numpy())
-    ids, worst = vectors["other"].to_numpy()[order], vectors["worst"].to_numpy()[order]
-    rows = matrix(vectors["vector"], np.float32)[order]
+    ids, worst, rows = vectors["other"].to_numpy(), vectors["worst"].to_numpy(), matrix(vectors["vector"], np.float32)
+    order = np.argsort(ids)
     lengths = links["others"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
     others, fresh = (links[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in ("others", "fresh"))
     # The node itself is one of those compared.
     owners = np.unique(links["node"].to_numpy())
     owner = np.r_[np.repeat(links["node"].to_numpy(), lengths), owners]
-    place = np.searchsorted(ids, np.r_[others, owners])
+    place = order[np.searchsorted(ids, np.r_[others, owners], sorter=order)]
     fresh = np.r_[fresh, np.zeros(len(owners), bool)]
     by_owner = np.lexsort((fresh, place, owner))
     repeated = np.zeros(len(owner), bool)
