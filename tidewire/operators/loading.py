@@ -210,18 +210,20 @@ def load_stage(
     table_name: str = NEWS_TABLE,
     ledger_seed: DataFrame | None = None,
     enrich=None,
+    read=read_stage_rows,
 ) -> LoadOutcome:
     """Load every new matching stage file once into ``table_name``.
 
-    ``files`` is a stage listing with content.  Raises when the stage lists no files.
+    ``files`` is a stage listing.  Raises when the stage lists no files.
     ``enrich`` may fill ``source_description`` (a function of the converted rows).
+    ``read`` gives the raw rows of the files to load; by default these are cut from their content.
     """
     if files.select("path").limit(1).count() == 0:
         raise ValueError("the stage lists no files")
     ledger = read_ledger(spark, store, ledger_seed)
     load_id = next_load_id(ledger)
     todo = new_files(files, ledger, table_name)
-    rows = convert_rows(read_stage_rows(todo))
+    rows = convert_rows(read(todo))
     rows = rows.withColumn("source_description", F.lit(None).cast("string"))
     if enrich is not None:
         rows = enrich(rows)

@@ -15,6 +15,7 @@ from tidewire.operators.loading import (
     create_tables,
     load_stage,
 )
+from tidewire.operators.compacted_stage import compact, load_compacted
 from tidewire.operators.merge import upsert_latest
 from tidewire.operators.compaction import compact_stage
 from tidewire.sources.catalog import read_table, table_path
@@ -158,6 +159,22 @@ def stage_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_stage(spark, rows, new_run_dir(spark, "stage_compaction"), int(total_bytes))
 
 
+def compacted_stage_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Compact the stage, then load both article tables from the large files; returns the rows appended to each.
+
+    ``root`` is a workspace to go on with; a new one is taken by default.
+    """
+    store = TableStore(root or new_run_dir(spark, "compacted_stage_load"))
+    if not path_exists(spark, store.ledger):
+        create_tables(spark, store)
+    seed = read_table(spark, data_dir, "load_ledger")
+    compact(spark, _files(spark, data_dir), store, seed)
+    news, report = (
+        load_compacted(spark, store, table, seed).appended().select(F.lit(table).alias("table_name"), *ARTICLE_FIELDS) for table in TABLE_NAMES
+    )
+    return news.unionByName(report)
+
+
 def article_upsert_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the stage's new rows into the article table keyed on url; latest version wins.
 

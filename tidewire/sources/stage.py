@@ -118,18 +118,15 @@ def read_stage_folder(spark: SparkSession, stage_root: str, pattern: str = LOAD_
 
     Gives the same rows as ``read_stage_rows`` over ``list_stage``, without holding a whole file
     in one row: each file streams through one task (a multi-line CSV file cannot be split), and
-    record numbers follow the reader's order within the file.
+    record numbers follow the reader's order within the file.  A folder without CSV files gives none.
     """
-    listed = matching_files(list_stage(spark, stage_root).select("path", "length", "modificationTime"))
-    root = stage_root.rstrip("/")
-    paths = [f"{root}/{r['path']}" for r in listed.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], "file STRING, record_no BIGINT, " + _FIELDS_DDL)
     raw = (
         spark.read.options(**CSV_FIELD_OPTIONS, multiLine="true", header="false", encoding="UTF-8")
+        .options(recursiveFileLookup="true", pathGlobFilter="*.csv")
         .schema(_FIELDS_DDL)
-        .csv(paths)
+        .csv(stage_root)
         .select(_relative_path(F.col("_metadata.file_path"), stage_root).alias("file"), *ARTICLE_FIELDS)
+        .where(load_pattern_matches(F.col("file"), pattern))
         .withColumn("_seq", F.monotonically_increasing_id())
     )
     order = Window.partitionBy("file").orderBy("_seq")
