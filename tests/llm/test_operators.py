@@ -304,3 +304,14 @@ def test_every_host_that_mainly_links_to_a_blocked_one_is_blocked(spark):
 )
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.where("doc_id < 0")).count() == 0
+
+
+def test_counts_of_random_strings_are_the_librarys():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    counter = token_counts.TokenCounter(tokenizer("word_bpe_49k.json"))
+    pick = random.Random(8)
+    parts = ["İ", "I", "i", "ı", "e\u0301", "\u0307", "a", "Ab", "ß", "é", "中", "ا", "1", ".", ",", "!", "?", ";", ":", "'", "-", " ", " ", "\n", "\u00a0", "🙂"]
+    texts = ["İYİ.", "SEVGİ, BARIŞ", *("".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(20_000))]
+    assert [t for t in texts if counter.count(t) != len(library.encode(t, add_special_tokens=False).ids)] == []

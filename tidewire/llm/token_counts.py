@@ -45,7 +45,8 @@ class TokenCounter(dict):
 
     def __missing__(self, word: str) -> int:
         letters = word.rstrip(",.;:!?")
-        if letters != word and letters.isalpha():
+        # Other letters may end in a mark once they are lower-cased, and the tokenizer joins it to the punctuation.
+        if letters != word and letters.isascii() and letters.isalpha():
             return self[letters] + self._remember(word[len(letters) :])
         return self._remember(word)
 
