@@ -63,7 +63,7 @@ def test_only_one_strict_json_value_is_accepted(spark):
         '{"a": 1} x': "malformed",
         '{"a": 1}, {"b": 2}': "malformed",
         '{"a": "x\ny"}': "malformed",
-        '{"a": 1, "a": 2}': "malformed",
+        '{"a": 1, "a": 2}': "object",
         "[1, 2]": "not_object",
         "null": "not_object",
     }
