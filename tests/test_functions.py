@@ -65,6 +65,7 @@ def test_kafka_subscription_options():
         "subscribe": "news.headlines",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "50000000",
     }
 
 

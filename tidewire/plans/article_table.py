@@ -96,6 +96,27 @@ def source_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles, distinct urls and distinct publishers for every subset of day, country and category.
+
+    Country and category are those of the article's publisher in the source directory.  Repeated
+    articles are counted before the directory is joined.  Articles and publishers are then summed up from
+    a row for each day and publisher, so only distinct urls are spread over the eight subsets.
+    """
+    directory = read_table(spark, data_dir, "news_sources").select("source", "country", "category")
+    day = F.to_date("publishedAt").alias("day")
+    per_url = _articles(spark, data_dir).groupBy(day, "source", "url").agg(F.count(F.lit(1)).alias("n"))
+    per_source = per_url.groupBy("day", "source").agg(F.sum("n").alias("n")).join(directory, "source", "left")
+    by = ["day", "country", "category"]
+    subset = [F.grouping(c).alias(f"no_{c}") for c in by]
+    rows = per_source.cube(*by).agg(*subset, F.sum("n").alias("articles"), F.countDistinct("source").alias("publishers"))
+    urls = per_url.select("day", "source", "url").join(directory, "source", "left").cube(*by).agg(*subset, F.countDistinct("url").alias("urls"))
+    r, u = rows.alias("r"), urls.alias("u")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"u.{c}")) for c in [*by, *[f"no_{c}" for c in by]]]
+    flags = [(F.col(f"r.no_{c}") == 0).alias(f"by_{c}") for c in by]
+    return r.join(u, same).select(*flags, *[f"r.{c}" for c in by], "articles", "urls", "publishers")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of rows equal in all four columns (null equal to null), with their size."""
     return (
@@ -182,6 +203,12 @@ SOURCE_KPIS_SQL = """
 SELECT a.source, count(*) AS rows, count(DISTINCT a.url) AS urls, max(a."publishedAt") AS latest,
   bool_or(s.source IS NOT NULL) AS listed, any_value(s.source_description) AS source_description
 FROM loaded_articles a LEFT JOIN news_sources s ON a.source = s.source WHERE a.source IS NOT NULL GROUP BY a.source"""
+DASHBOARD_TOTALS_SQL = """
+SELECT grouping(day) = 0 AS by_day, grouping(country) = 0 AS by_country, grouping(category) = 0 AS by_category,
+  day, country, category, count(*) AS articles, count(DISTINCT url) AS urls, count(DISTINCT source) AS publishers
+FROM (SELECT CAST(a."publishedAt" AS DATE) AS day, s.country, s.category, a.url, a.source
+      FROM loaded_articles a LEFT JOIN news_sources s ON a.source = s.source) r
+GROUP BY CUBE (day, country, category)"""
 EXACT_DUPLICATE_ROWS_SQL = """
 SELECT title, source, "publishedAt", url, count(*) AS copies FROM loaded_articles GROUP BY ALL HAVING count(*) >= 2"""
 URL_TITLE_CONFLICTS_SQL = """

@@ -1,4 +1,4 @@
-"""Which publishers follow which: near-copies of a headline that reach the topic after another's."""
+"""Headlines that several publishers carry: who follows whom, and which headlines another confirms."""
 
 from __future__ import annotations
 
@@ -26,6 +26,18 @@ def first_appearances(articles: DataFrame, sources: DataFrame) -> DataFrame:
     return worded.select(F.array_join("words", " ").alias("set_key"), "words", F.size("words").alias("n"), "source", "at")
 
 
+def matching_sets(appearances: DataFrame, threshold: float) -> DataFrame:
+    """Ordered pairs ``ka, kb`` of similar word sets, each set with itself too.
+
+    ``appearances`` has ``set_key, words, n`` and may repeat them.
+    """
+    sets = appearances.groupBy("set_key").agg(F.first("words").alias("words"), F.first("n").alias("n"))
+    near = written_once(set_pairs(sets, threshold).select("ka", "kb"), "similar_word_sets")
+    return near.unionByName(near.select(F.col("kb").alias("ka"), F.col("ka").alias("kb"))).unionByName(
+        sets.select(F.col("set_key").alias("ka"), F.col("set_key").alias("kb"))
+    )
+
+
 def follow_lags(appearances: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Per leader and follower, the pairs of near-copies and the lower median of the follower's delay.
 
@@ -36,11 +48,7 @@ def follow_lags(appearances: DataFrame, threshold: float = SIMILARITY) -> DataFr
     Columns: ``leader, follower, pairs, median_lag_s``.
     """
     appearances = written_once(appearances, "title_appearances")
-    sets = appearances.groupBy("set_key").agg(F.first("words").alias("words"), F.first("n").alias("n"))
-    near = written_once(set_pairs(sets, threshold).select("ka", "kb"), "similar_word_sets")
-    matches = near.unionByName(near.select(F.col("kb").alias("ka"), F.col("ka").alias("kb"))).unionByName(
-        sets.select(F.col("set_key").alias("ka"), F.col("set_key").alias("kb"))
-    )
+    matches = matching_sets(appearances, threshold)
     times = appearances.groupBy("set_key", "source").agg(F.collect_list("at").alias("times"))
     met = matches.join(times.toDF("ka", "leader", "led"), "ka").join(times.toDF("kb", "follower", "followed"), "kb")
     delays = F.flatten(F.transform("led", lambda a: F.transform(F.filter("followed", lambda b: b > a), lambda b: b - a)))
@@ -49,6 +57,29 @@ def follow_lags(appearances: DataFrame, threshold: float = SIMILARITY) -> DataFr
     return found.select("leader", "follower", F.col("n").alias("pairs"), (F.col("median") / 1e6).alias("median_lag_s"))
 
 
+def confirmed_headlines(breaks: DataFrame, within_hours: int = 48, threshold: float = SIMILARITY) -> DataFrame:
+    """Headlines that another publisher carried later, at most ``within_hours`` after, with the first to do so.
+
+    ``breaks`` has a row for each ``title, source`` with the time ``broke_at``.  Near-copies of a title count
+    as the same headline.  A title meets each other publisher once for each similar word set, with all times
+    of that set, and only the earliest time that fits is passed on.
+
+    Columns: ``title, source, broke_at, confirmed_at, confirmed_by``.
+    """
+    words = F.array_sort(title_word_set(F.col("title")))
+    worded = breaks.select("title", "source", "broke_at", words.alias("words")).where(F.size("words") > 0)
+    keyed = worded.withColumn("set_key", F.array_join("words", " ")).withColumn("n", F.size("words"))
+    keyed = written_once(keyed, "headline_breaks")
+    times = keyed.groupBy("set_key", "source").agg(F.collect_set("broke_at").alias("times")).toDF("kb", "confirmed_by", "times")
+    asked = keyed.select(F.col("set_key").alias("ka"), "title", "source", "broke_at")
+    met = asked.join(matching_sets(keyed, threshold), "ka").join(times, "kb").where(F.col("source") != F.col("confirmed_by"))
+    until = F.col("broke_at") + F.make_dt_interval(hours=F.lit(within_hours))
+    next_time = F.array_min(F.filter("times", lambda t: (t > F.col("broke_at")) & (t <= until)))
+    later = met.withColumn("confirmed_at", next_time).where(F.col("confirmed_at").isNotNull())
+    first = F.min(F.struct("confirmed_at", "confirmed_by")).alias("first")
+    return later.groupBy("title", "source", "broke_at").agg(first).select("title", "source", "broke_at", "first.*")
+
+
 def headline_follow_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose headlines follow whose, and how much later."""
     articles = topic_articles(read_table(spark, data_dir, "topic_records"))

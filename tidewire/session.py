@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def cluster_conf(shuffle_partitions: int = 4000, max_partition_bytes: str = "256m") -> dict[str, str]:
     """Settings for a large cluster run."""
     return {
@@ -23,6 +26,9 @@ def cluster_conf(shuffle_partitions: int = 4000, max_partition_bytes: str = "256
         "spark.sql.files.maxPartitionBytes": max_partition_bytes,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Keeps streaming state on local disk instead of the executors' heap, and uploads only its changes.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
 

@@ -7,9 +7,11 @@ Fields keep only string values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewire.workspace import written_once
+
 SNAPSHOT_FIELDS = ("title", "source", "publishedat", "url")
 
 
@@ -38,16 +40,25 @@ def require_key(lines: DataFrame, key: str = "url", line_col: str = "line") -> N
 
 
 def read_jsonl(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read JSON-lines files as ``file, line_no, line`` rows.
+    """Read JSON-lines files as ``file, line_no, line`` rows; large files are split among tasks.
 
-    Line numbers count the physical lines of each file; blank lines are skipped.  Each file is
-    read whole, so numbering never depends on how files are split into tasks.
+    Line numbers count the physical lines of each file; blank lines are skipped.  A split's lines
+    follow each other in one task, so a line's number is its place there plus the lines of the
+    splits before it.  The lines are written once first, as splits may differ from read to read.
     """
-    text = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value")
-    )
-    return (
-        text.select("file", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
-        .where(F.trim(F.col("line")) != "")
-        .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    text = spark.read.option("lineSep", "\n").text(paths)
+    lines = written_once(
+        text.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r$", "").alias("line"),
+        ),
+        "snapshot_file_lines",
     )
+    blocks = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    # A file has few splits, so this window is small however long the file is.
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    numbered = lines.where(F.col("line").rlike(r"\S")).join(starts, ["file", "block"])
+    return numbered.select("file", (F.col("place") + F.col("shift")).alias("line_no"), "line")

@@ -34,7 +34,8 @@ def written_once(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def fs_and_path(spark: SparkSession, path: str):
+    """The cluster's file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,7 +44,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster's file system."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -54,7 +55,7 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
@@ -62,5 +63,5 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
