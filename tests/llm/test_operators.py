@@ -212,6 +212,31 @@ def test_pieces_decode_to_the_text(docs, texts, model):
     assert {i: r["text"] for i, r in by_id(piece_lattice.decode_ids(encoded, tokenizer(model))).items()} == texts
 
 
+def test_chosen_pieces_are_a_cheapest_path(spark, monkeypatch):
+    # Made-up texts: long runs, characters without a piece, repeated and null rows, with few chunks encoded ahead.
+    monkeypatch.setattr(piece_lattice, "READY_CHUNKS", 1 << 15)
+    model = tokenizer("piece_bpe_32k.model")
+    texts = ["the cat, the cat; the  dog\n", "x" * 3000, "=" * 500 + " end ", "\U0001f9ff ﷽ü² ok.", "", None, "the cat, the cat; the  dog\n"]
+    rows = [(None if i == 3 else i % 6, text, "extra") for i, text in enumerate(texts)]
+    found = piece_lattice.encode_texts(spark.createDataFrame(rows, "doc_id int, text string, chunk string"), model).collect()
+    assert len(found) == len(rows)
+    loss = {piece: (cost, i) for piece, i, cost in piece_lattice._ordinary_pieces(model)}
+    cost_of = {i: cost for cost, i in loss.values()}
+    ids_by_doc = collections.defaultdict(list)
+    for r in found:
+        ids_by_doc[r["doc_id"]].append(r["ids"])
+    for doc_id, text, _ in rows:
+        whole = " " + text if text else ""
+        best = [0.0]
+        for end in range(1, len(whole) + 1):
+            ways = [best[end - n] + loss[whole[end - n : end]][0] for n in range(1, min(16, end) + 1) if whole[end - n : end] in loss]
+            best.append(min([*ways, best[-1] + piece_lattice.BYTES_LOSS] if whole[end - 1] not in loss else ways))
+        uncovered = sum(c not in loss for c in whole)
+        costs = [sum(cost_of.get(i, 0.0) for i in ids) + uncovered * piece_lattice.BYTES_LOSS for ids in ids_by_doc[doc_id]]
+        assert any(abs(cost - best[-1]) < 1e-6 for cost in costs)
+    assert len(ids_by_doc[0]) == 2 and ids_by_doc[0][0] == ids_by_doc[0][1]
+
+
 def test_sketches_compare_edits(docs, texts):
     found = by_id(sketches.compare_with_edits(docs, 4))
     following = dict(zip(texts, [*list(texts)[1:], 0], strict=True))
