@@ -180,3 +180,23 @@ def test_components_of_a_long_chain(spark):
     got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert all(got[f"n{i:04d}"] == "n0000" for i in range(n))
     assert got["x1"] == got["x2"] == "x1"
+
+
+def test_similar_sets_equal_all_pairs_and_few_others_meet(spark):
+    import random
+
+    from tidewire.operators.similarity import meeting_sets, numbered_sets, set_pairs
+
+    # Made-up headlines of few different phrases, some with a long common ending.
+    pick = random.Random(7)
+    phrases = [[" ".join(f"{kind}{n}{part}" for part in "abc") for n in range(6)] for kind in ("who", "what", "where")]
+    ending = " ".join(f"more{n}" for n in range(40))
+    texts = {" ".join(pick.choice(some) for some in phrases) + f" word{pick.randrange(60)}" for _ in range(400)}
+    texts |= {f"{text} {ending}" for text in sorted(texts)[:20]}
+    rows = [(" ".join(sorted(text.split())), sorted(text.split()), len(text.split())) for text in texts]
+    sets = numbered_sets(spark.createDataFrame(rows, "set_key STRING, words ARRAY<STRING>, n INT"))
+    words = {r["id"]: frozenset(r["words"]) for r in sets.collect()}
+    for threshold in (0.5, 0.8):
+        true = {(a, b) for a, b in combinations(sorted(words), 2) if len(words[a] & words[b]) >= threshold * len(words[a] | words[b])}
+        assert {(r["ia"], r["ib"]) for r in set_pairs(sets, threshold).collect()} == true
+    assert len(true) <= meeting_sets(sets, 0.8).count() <= 2 * len(true)
