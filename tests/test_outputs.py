@@ -85,3 +85,15 @@ def test_refresh_report_equals_join_of_snapshot_and_table(spark, odd):
         for right in by_url.get(left[3], []):
             want[(left[0], left[1], left[2], left[3], right[0], right[1], right[2])] += 1
     assert report == want
+
+
+def test_answers_are_passed_on_before_many_bodies_pile_up():
+    from tidewire.sources.headlines import answer_frames
+
+    # Made-up answers, one of them without a body.
+    base = {"attempt": 1, "url": "u", "fetched_at": None, "status_code": 200, "error": None}
+    answers = [base | {"request_id": n, "body": None if n == 4 else "x" * 10} for n in range(12)]
+    taken = []
+    frames = answer_frames((taken.append(a) or a for a in answers), most_chars=30)
+    assert list(next(frames)["request_id"]) == [0, 1, 2] and len(taken) == 3
+    assert [list(f["request_id"]) for f in frames] == [[3, 4, 5, 6], [7, 8, 9], [10, 11]]

@@ -14,7 +14,7 @@ import urllib.parse
 import urllib.request
 import sys
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -31,6 +31,9 @@ FETCH_SCHEMA = (
 # Answers worth another attempt: rate limiting and server errors (timeouts are retried too).
 RETRY_STATUS = (429, 500, 502, 503, 504)
 
+# Characters of answer bodies that a task holds before it passes them on.
+FRAME_CHARS = 8_000_000
+
 # The headline API's own request form: endpoint plus query parameters.
 DEFAULT_URL_TEMPLATE = "https://newsapi.org/v2/{endpoint}?{query}"
 
@@ -60,6 +63,27 @@ def _call(url: str, api_key: str | None, timeout_s: float) -> tuple[int | None,
         return None, None, message, transient
 
 
+def answer_frames(answers: Iterable[dict], most_chars: int = FRAME_CHARS) -> Iterator[pd.DataFrame]:
+    """Answers as frames that are passed on as soon as their bodies have ``most_chars`` characters.
+
+    A task so holds few bodies at once, however many requests it has.
+    """
+    names = ["request_id", "attempt", "url", "fetched_at", "status_code", "body", "error"]
+
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=names).astype({"status_code": "Int32", "attempt": "int32"})
+
+    held, chars = [], 0
+    for answer in answers:
+        held.append(answer)
+        chars += len(answer["body"] or "")
+        if chars >= most_chars:
+            yield frame(held)
+            held, chars = [], 0
+    if held:
+        yield frame(held)
+
+
 def fetch_headlines(
     requests: DataFrame,
     url_template: str = DEFAULT_URL_TEMPLATE,
@@ -77,33 +101,27 @@ def fetch_headlines(
     cols = requests.columns
     src = requests.repartition(parallelism) if parallelism else requests
 
+    def attempts(row: dict) -> Iterator[dict]:
+        url = request_url({c: row.get(c) for c in cols}, url_template)
+        for attempt in range(1, max_attempts + 1):
+            if attempt > 1:
+                time.sleep(backoff_s * 2 ** (attempt - 2))
+            status, body, error, transient = _call(url, api_key, timeout_s)
+            yield {
+                "request_id": row["request_id"],
+                "attempt": attempt,
+                "url": url,
+                "fetched_at": pd.Timestamp.utcnow().tz_localize(None),
+                "status_code": status,
+                "body": body,
+                "error": error,
+            }
+            if not transient:
+                break
+
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                url = request_url({c: row.get(c) for c in cols}, url_template)
-                for attempt in range(1, max_attempts + 1):
-                    if attempt > 1:
-                        time.sleep(backoff_s * 2 ** (attempt - 2))
-                    status, body, error, transient = _call(url, api_key, timeout_s)
-                    out.append(
-                        {
-                            "request_id": row["request_id"],
-                            "attempt": attempt,
-                            "url": url,
-                            "fetched_at": pd.Timestamp.utcnow().tz_localize(None),
-                            "status_code": status,
-                            "body": body,
-                            "error": error,
-                        }
-                    )
-                    if not transient:
-                        break
-            names = ["request_id", "attempt", "url", "fetched_at", "status_code", "body", "error"]
-            frame = pd.DataFrame(out, columns=names)
-            frame["status_code"] = frame["status_code"].astype("Int32")
-            frame["attempt"] = frame["attempt"].astype("int32")
-            yield frame
+            yield from answer_frames(answer for row in pdf.to_dict("records") for answer in attempts(row))
 
     return src.mapInPandas(call_all, FETCH_SCHEMA)
 
