@@ -7,13 +7,13 @@ go on.  After the last pass the groups are exactly the repeated windows of ``DEP
 
 1. The first digit is the least hash among the ``SEED``-byte strings of a window.  Neighbouring windows
    mostly share it, so a run of them (a stretch, 16 or so) is one row.
-2. The second digit is the whole text of a stretch.  Where an earlier document has the same
-   stretch, all of its windows are repeated.
-3. Stretches with equal first digits but different texts, as at the ends of a passage, are
-   sorted by each window's own bytes, for which a 64-bit hash stands.
+2. The second digit, which the same row brings along, is the whole text of a stretch.  Where an
+   earlier document has the same stretch, all of its windows are repeated.
+3. Stretches with equal first digits but different texts, as at the ends of a passage, meet once
+   more with their texts, and their windows are compared where they meet.
 
-Hot passages are no burden: each task settles among its own texts what it can, groups are counted
-with partial aggregation and looked up by joins that adaptive execution can split.
+Hot passages are no burden: each task settles among its own texts what it can, and a first digit that
+very many different stretches have is passed on window by window, to be dealt by the windows' bytes.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ SEED = 24
 #: Windows in one stretch at most; only text that repeats itself has longer runs.
 _LONGEST_STRETCH = 64
 _BYTES_AT_ONCE = 1 << 18
-#: First digits that a task gathers before it passes them on.
-_DIGITS_AT_ONCE = 2_000_000
+#: Stretches that a task gathers before it passes them on.
+_STRETCHES_AT_ONCE = 2_000_000
+#: Stretches with their texts whose windows a task compares at once, and the most of one first digit.
+_TEXTS_AT_ONCE = 50_000
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -110,59 +112,6 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             at = until
 
 
-def _first_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``digit, doc_id, shared, settled`` of every text's stretches, each digit of a text once.
-
-    Of the texts that a task reads together, one asks for the others whether a digit occurs elsewhere:
-    the rest are ``settled``.  So a digit that very many documents have is asked for a few times only.
-    """
-
-    def settle(digit: np.ndarray, doc_id: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((doc_id, digit))
-        digit, doc_id = digit[order], doc_id[order]
-        once = np.ones(len(digit), bool)
-        once[1:] = (digit[1:] != digit[:-1]) | (doc_id[1:] != doc_id[:-1])
-        digit, doc_id = digit[once], doc_id[once]
-        settled = np.zeros(len(digit), bool)
-        settled[1:] = digit[1:] == digit[:-1]
-        shared = settled.copy()
-        shared[:-1] |= settled[1:]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(digit.view(np.int64)), pa.array(doc_id, pa.int64()), pa.array(shared), pa.array(settled)],
-            ["digit", "doc_id", "shared", "settled"],
-        )
-
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    for rows, texts in _groups(batches):
-        owner, _, _, digit = stretches(texts)
-        held.append((digit, rows["doc_id"].to_numpy(zero_copy_only=False)[owner]))
-        if sum(len(digit) for digit, _ in held) > _DIGITS_AT_ONCE:
-            yield settle(*map(np.concatenate, zip(*held, strict=True)))
-            held = []
-    if held:
-        yield settle(*map(np.concatenate, zip(*held, strict=True)))
-
-
-def _shared_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows, sorted by digit, that are ``shared`` or have a neighbour with the same digit."""
-    held, before = None, None
-    for batch in batches:
-        if not len(batch):
-            continue
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        digit = table["digit"].to_numpy()
-        same = np.zeros(len(digit) + 1, bool)
-        same[1:-1] = digit[1:] == digit[:-1]
-        same[0] = before is not None and digit[0] == before
-        found = same[:-1] | same[1:] | table["shared"].to_numpy()
-        # The last row waits for the one after it, unless it is already known to be shared.
-        yield from table.slice(0, len(digit) - 1).filter(pa.array(found[:-1])).select(["doc_id", "digit"]).to_batches()
-        held = table.slice(len(digit) - 1).to_batches()[0]
-        before = digit[-2] if len(digit) > 1 else before
-    if held is not None and (held["shared"][0].as_py() or held["digit"][0].as_py() == before):
-        yield held.select(["doc_id", "digit"])
-
-
 def _running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums from which ``_hash_between`` gets the hash of any part, and the powers that it needs."""
     inverse = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -183,6 +132,82 @@ def _hash_between(running: tuple[np.ndarray, np.ndarray], start: np.ndarray, end
     return ((sums[end] - sums[start]) * up[start]).view(np.int64)
 
 
+def _with_bodies(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The ``stretches`` of the texts, and a hash of all bytes of each."""
+    owner, start, windows, digit = stretches(texts)
+    at = np.cumsum([0, *map(len, texts)])[owner] + start
+    body = _hash_between(_running_hash(np.frombuffer(b"".join(texts), np.uint8)), at, at + windows + DEPTH - 1)
+    return owner, start, windows, digit, body
+
+
+def _hashed_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``digit, body, doc_id, settled`` of every text's stretches, each stretch of a document once.
+
+    Where texts that a task reads together have the same stretch, all but the first of them are ``settled``:
+    an earlier one has it.  So a stretch that very many documents have is asked for a few times only.
+    """
+
+    def settle(digit: np.ndarray, body: np.ndarray, doc_id: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort((doc_id, body))
+        digit, body, doc_id = digit[order], body[order], doc_id[order]
+        same = np.zeros(len(digit), bool)
+        same[1:] = (body[1:] == body[:-1]) & (digit[1:] == digit[:-1])
+        once = np.ones(len(digit), bool)
+        once[1:] = ~same[1:] | (doc_id[1:] != doc_id[:-1])
+        # The first of some equal stretches is never settled, nor are its repeats in the same document.
+        starts = np.flatnonzero(~same)
+        settled = doc_id > np.repeat(doc_id[starts], np.diff(np.append(starts, len(digit))))
+        columns = (digit.view(np.int64), body, doc_id.astype(np.int64), settled)
+        return pa.RecordBatch.from_arrays([pa.array(column[once]) for column in columns], ["digit", "body", "doc_id", "settled"])
+
+    held: list[tuple[np.ndarray, ...]] = []
+    for rows, texts in _groups(batches):
+        owner, _, _, digit, body = _with_bodies(texts)
+        held.append((digit, body, rows["doc_id"].to_numpy(zero_copy_only=False)[owner]))
+        if sum(len(digit) for digit, _, _ in held) > _STRETCHES_AT_ONCE:
+            yield settle(*map(np.concatenate, zip(*held, strict=True)))
+            held = []
+    if held:
+        yield settle(*map(np.concatenate, zip(*held, strict=True)))
+
+
+def _judged_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, body, whole`` of those rows, sorted by digit, body and document, that may repeat others.
+
+    A stretch is ``whole`` if an earlier document has all of it.  Of the others only those are passed on
+    whose first digit belongs to a different stretch too.
+    """
+
+    def judged(doc_id: np.ndarray, body: np.ndarray, whole: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(doc_id), pa.array(body), pa.array(whole)], ["doc_id", "body", "whole"])
+
+    # The last row's digit and body, the first document with that body, and the bodies of that digit so far.
+    last_digit, last_body, last_first, last_bodies = None, None, 0, 0
+    # The only body of the last digit waits for another one.
+    waiting = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        digit, body, doc_id, settled = (batch[name].to_numpy(zero_copy_only=False) for name in ("digit", "body", "doc_id", "settled"))
+        new_digit = np.r_[digit[0] != last_digit, digit[1:] != digit[:-1]]
+        new_body = new_digit | np.r_[body[0] != last_body, body[1:] != body[:-1]]
+        first = np.r_[last_first, doc_id[new_body]][np.cumsum(new_body)]
+        group = np.cumsum(new_digit)
+        bodies = np.bincount(group[new_body], minlength=group[-1] + 1)
+        bodies[0] += last_bodies
+        if waiting is not None and bodies[0] > 1:
+            yield judged(*waiting)
+        if group[-1] or bodies[0] > 1:
+            waiting = None
+        whole = settled | (first < doc_id)
+        found = whole | (bodies[group] > 1)
+        yield judged(doc_id[found], body[found], whole[found])
+        if bodies[-1] == 1 and waiting is None:
+            alone = np.flatnonzero((group == group[-1]) & ~whole)[:1]
+            waiting = (doc_id[alone], body[alone], whole[alone]) if len(alone) else None
+        last_digit, last_body, last_first, last_bodies = digit[-1], body[-1], first[-1], bodies[-1]
+
+
 def _named(values: np.ndarray, owner: np.ndarray, lists: pa.ListArray) -> np.ndarray:
     """Which ``values`` are in the list of the row that owns them."""
     wanted = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -191,38 +216,75 @@ def _named(values: np.ndarray, owner: np.ndarray, lists: pa.ListArray) -> np.nda
     return np.isin(values.view(np.uint64) ^ by_row(owner), wanted.view(np.uint64) ^ by_row(of_row))
 
 
-def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of each row whose first digit is among its ``digits``."""
+def _contested_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of each row whose hashes are among its ``bodies``, with their bytes."""
     for rows, texts in _groups(batches):
-        owner, start, windows, digit = stretches(texts)
-        chosen = _named(digit, owner, rows["digits"])
-        owner, start, digit, size = owner[chosen], start[chosen], digit[chosen], windows[chosen] + DEPTH - 1
-        at = np.cumsum([0, *map(len, texts)])[owner] + start
-        body = _hash_between(_running_hash(np.frombuffer(b"".join(texts), np.uint8)), at, at + size)
+        owner, start, windows, digit, body = _with_bodies(texts)
+        chosen = _named(body, owner, rows["bodies"])
+        owner, start, digit, end = owner[chosen], start[chosen], digit[chosen], (start + windows + DEPTH - 1)[chosen]
+        parts = [texts[i][a:b] for i, a, b in zip(owner.tolist(), start.tolist(), end.tolist(), strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [rows["doc_id"].take(pa.array(owner)), rows["version"].take(pa.array(owner)), *map(pa.array, (start, size, digit.view(np.int64), body))],
-            ["doc_id", "version", "start", "size", "digit", "body"],
+            [pa.array(digit.view(np.int64)), *[rows[name].take(pa.array(owner)) for name in ("doc_id", "version")], pa.array(start), pa.array(parts, pa.binary())],
+            ["digit", "doc_id", "version", "start", "part"],
         )
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of each row's stretches whose hashes are among its ``bodies``."""
-    for rows, texts in _groups(batches):
-        owner, start, windows, _ = stretches(texts)
-        before = np.cumsum([0, *map(len, texts)])[owner]
-        running = _running_hash(np.frombuffer(b"".join(texts), np.uint8))
-        body = _hash_between(running, before + start, before + start + windows + DEPTH - 1)
-        chosen = _named(body, owner, rows["bodies"])
-        asks = _named(body, owner, rows["asking"])[chosen]
-        owner, start, windows, before = owner[chosen], start[chosen], windows[chosen], before[chosen]
-        nth = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-        owner, before, start, asks = (np.repeat(x, windows) for x in (owner, before, start, asks))
-        start = start + nth
-        found = _hash_between(running, before + start, before + start + DEPTH)
-        yield pa.RecordBatch.from_arrays(
-            [rows["doc_id"].take(pa.array(owner)), rows["version"].take(pa.array(owner)), *map(pa.array, (start, found, asks))],
-            ["doc_id", "version", "start", "bytes", "asks"],
-        )
+def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, version, start, size, window`` of the runs that windows of earlier documents cover.
+
+    The rows are sorted by digit, and equal windows have equal digits.  If a digit has too many rows to
+    compare at once, all of its windows are returned instead, each with its hash as ``window``.
+    """
+
+    def compared(rows: pa.Table, settle: bool) -> pa.RecordBatch:
+        parts = rows["part"].to_pylist()
+        sizes = np.array([len(part) for part in parts], np.int64)
+        windows = sizes - DEPTH + 1
+        owner = np.repeat(np.arange(len(parts)), windows)
+        nth = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+        at = (np.cumsum(sizes) - sizes)[owner] + nth
+        window = _hash_between(_running_hash(np.frombuffer(b"".join(parts), np.uint8)), at, at + DEPTH)
+        size = np.full(len(owner), DEPTH)
+        if settle:
+            doc_id = rows["doc_id"].to_numpy()[owner]
+            order = np.lexsort((doc_id, window))
+            starts = np.flatnonzero(np.r_[True, np.diff(window[order]) != 0])
+            first = np.repeat(doc_id[order][starts], np.diff(np.append(starts, len(order))))
+            repeated = np.zeros(len(order) + 1, bool)
+            repeated[order] = first < doc_id[order]
+            begins = repeated[:-1] & ((nth == 0) | ~np.r_[False, repeated[:-2]])
+            ends = repeated[:-1] & (np.r_[nth[1:] == 0, True] | ~repeated[1:])
+            size = np.flatnonzero(ends) - np.flatnonzero(begins) + DEPTH
+            owner, nth = owner[begins], nth[begins]
+        columns = [rows[name].combine_chunks().take(pa.array(owner)) for name in ("doc_id", "version")]
+        start = rows["start"].to_numpy()[owner] + nth
+        hashes = pa.nulls(len(owner), pa.int64()) if settle else pa.array(window)
+        return pa.RecordBatch.from_arrays([*columns, pa.array(start), pa.array(size), hashes], ["doc_id", "version", "start", "size", "window"])
+
+    held, crowded = None, None
+    for batch in batches:
+        held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        if len(held) <= _TEXTS_AT_ONCE:
+            continue
+        digit = held["digit"].to_numpy()
+        # Rows of the digit found crowded before, then whole digits, then the last one, which may go on.
+        known = int(np.searchsorted(digit, crowded, "right")) if crowded is not None else 0
+        last = max(known, int(np.searchsorted(digit, digit[-1])))
+        if known:
+            yield compared(held.slice(0, known), settle=False)
+        if last > known:
+            yield compared(held.slice(known, last - known), settle=True)
+        held = held.slice(last)
+        if len(held) > _TEXTS_AT_ONCE:
+            crowded = digit[-1]
+            yield compared(held, settle=False)
+            held = None
+    if held is not None and len(held):
+        known = int(np.searchsorted(held["digit"].to_numpy(), crowded, "right")) if crowded is not None else 0
+        if known:
+            yield compared(held.slice(0, known), settle=False)
+        if known < len(held):
+            yield compared(held.slice(known), settle=True)
 
 
 def _release_shuffles(spark: SparkSession) -> None:
@@ -233,65 +295,46 @@ def _release_shuffles(spark: SparkSession) -> None:
         time.sleep(1)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, start, size`` of byte runs of ``docs`` that windows of earlier documents cover.
+def repeated_parts(docs: DataFrame) -> DataFrame:
+    """``doc_id, bodies, spans`` of the documents in ``docs`` that repeat earlier ones.
 
     ``docs`` has ``doc_id``, ``text`` without nulls, and ``version``, which tells apart the texts of one
-    ``doc_id``.  Runs may overlap.
+    ``doc_id``.  ``bodies`` are hashes of stretches that are repeated wherever the document has them;
+    ``spans`` (``version, start, size``) are further runs of bytes.  Runs may overlap.
     """
     spark = docs.sparkSession
-    digits = docs.select("doc_id", "text").mapInArrow(_first_digits, "digit long, doc_id long, shared boolean, settled boolean")
-    dealt = digits.repartition(F.when(F.col("settled"), F.xxhash64("doc_id", "digit")).otherwise(F.col("digit")))
-    shared = Stored(dealt.sortWithinPartitions("digit").mapInArrow(_shared_digits, "doc_id long, digit long"), "shared_digits")
-    _release_shuffles(spark)
-
-    # A document has as many digits, and bodies below, as stretches at most.
-    of_document = shared.rows.groupBy("doc_id").agg(F.collect_set("digit").alias("digits"))
-    candidates = docs.join(of_document.hint("shuffle_hash"), "doc_id").select("doc_id", "version", "text", "digits")
-    bodies = Stored(
-        candidates.mapInArrow(_bodies, "doc_id long, version long, start long, size long, digit long, body long"), "shared_stretches"
+    hashed = docs.select("doc_id", "text").mapInArrow(_hashed_stretches, "digit long, body long, doc_id long, settled boolean")
+    dealt = hashed.repartition(F.when(F.col("settled"), F.xxhash64("doc_id", "digit")).otherwise(F.col("digit")))
+    judged = Stored(
+        dealt.sortWithinPartitions("digit", "body", "doc_id").mapInArrow(_judged_stretches, "doc_id long, body long, whole boolean"),
+        "judged_stretches",
     )
-    shared.discard()
     _release_shuffles(spark)
 
-    firsts = Stored(bodies.rows.groupBy("digit", "body").agg(F.min("doc_id").alias("first")), "first_stretches")
-    _release_shuffles(spark)
-    by_digit = firsts.rows.groupBy("digit").agg(F.count(F.lit(1)).alias("bodies"), F.min("first").alias("least"))
-    judged = firsts.rows.join(by_digit.where("bodies > 1").select("digit", "least"), "digit", "left")
-    placed = Stored(
-        bodies.rows.join(judged, ["digit", "body"]).select("doc_id", "version", "start", "size", "body", "first", "least"),
-        "placed_stretches",
+    # A document has as many bodies as stretches at most.
+    contested = judged.rows.where(~F.col("whole")).groupBy("doc_id").agg(F.collect_set("body").alias("bodies"))
+    parts = (
+        docs.join(contested.hint("shuffle_hash"), "doc_id")
+        .select("doc_id", "version", "text", "bodies")
+        .mapInArrow(_contested_texts, "digit long, doc_id long, version long, start long, part binary")
     )
-    bodies.discard()
-    firsts.discard()
-    _release_shuffles(spark)
-
-    contested = placed.rows.where("first = doc_id and least is not null")
-    of_text = contested.groupBy("doc_id", "version").agg(
-        F.collect_set("body").alias("bodies"), F.collect_set(F.when(F.col("least") < F.col("doc_id"), F.col("body"))).alias("asking")
-    )
-    contested_texts = docs.join(of_text.hint("shuffle_hash"), ["doc_id", "version"])
     windows = Stored(
-        contested_texts.select("doc_id", "version", "text", "bodies", "asking").mapInArrow(
-            _windows, "doc_id long, version long, start long, bytes long, asks boolean"
-        ),
-        "contested_windows",
+        parts.repartition("digit")
+        .sortWithinPartitions("digit")
+        .mapInArrow(_repeated_windows, "doc_id long, version long, start long, size long, window long"),
+        "repeated_windows",
     )
     _release_shuffles(spark)
 
-    known = windows.rows.groupBy("bytes").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    single = (
-        windows.rows.where("asks")
-        .join(known, "bytes")
-        .where("least < doc_id")
-        .select("doc_id", "version", "start", F.lit(DEPTH).cast("long").alias("size"))
+    crowded = windows.rows.where("window is not null")
+    known = crowded.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    spans = windows.rows.where("window is null").drop("window").unionByName(
+        crowded.join(known, "window").where("least < doc_id").select("doc_id", "version", "start", "size")
     )
-    whole = placed.rows.where("first < doc_id").select("doc_id", "version", "start", "size")
-    spans = stored(whole.unionByName(single), "repeated_spans")
-    placed.discard()
-    windows.discard()
-    _release_shuffles(spark)
-    return spans
+    none = F.lit(None)
+    found = judged.rows.where("whole").select("doc_id", "body", none.cast("struct<version:long,start:long,size:long>").alias("span"))
+    found = found.unionByName(spans.select("doc_id", none.cast("long").alias("body"), F.struct("version", "start", "size").alias("span")))
+    return found.groupBy("doc_id").agg(F.collect_set("body").alias("bodies"), F.collect_set("span").alias("spans"))
 
 
 def without_spans(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> tuple[bytes, int]:
@@ -316,23 +359,29 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     carried = F.struct(*[docs[name] for name in carry or ("doc_id",)]).alias("carried")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("version"), carried)
-    spans = repeated_spans(texts.drop("carried").where("doc_id is not null"))
-    by_text = spans.distinct().groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+    repeated = repeated_parts(texts.drop("carried").where("doc_id is not null"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows, contents in _groups(batches):
+            owner, start, windows, _, body = _with_bodies(contents)
+            whole = _named(body, owner, rows["bodies"])
+            spans = rows["spans"].flatten()
+            row = np.repeat(np.arange(len(rows)), rows["spans"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            version, first, size = (spans.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+            own = version == rows["version"].to_numpy()[row]
+            owner = np.r_[owner[whole], row[own]]
+            order = np.argsort(owner, kind="stable")
+            cuts = np.searchsorted(owner[order], np.arange(len(rows) + 1))
+            starts = np.r_[start[whole], first[own]][order].astype(np.int64)
+            sizes = np.r_[windows[whole] + DEPTH - 1, size[own]][order].astype(np.int64)
             found = []
-            for content, starts, sizes in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["starts"], batch["sizes"], strict=True):
-                if starts.is_valid:
-                    kept, runs = without_spans(content, starts.values.to_numpy(), sizes.values.to_numpy())
-                else:
-                    kept, runs = content, 0
+            for content, a, b in zip(contents, cuts[:-1], cuts[1:], strict=True):
+                kept, runs = without_spans(content, starts[a:b], sizes[a:b]) if b > a else (content, 0)
                 found.append((len(content), len(content) - len(kept), runs, kept))
-            if found:
-                columns = map(pa.array, zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, batch["carried"]], names)
+            columns = map(pa.array, zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], *columns, rows["carried"]], names)
 
-    joined = texts.join(by_text.hint("shuffle_hash"), ["doc_id", "version"], "left").select("doc_id", "text", "starts", "sizes", "carried")
+    joined = texts.join(repeated.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "version", "text", "bodies", "spans", "carried")
     fields = [T.StructField("doc_id", T.LongType())]
     fields += [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
     schema = T.StructType([*fields, T.StructField("kept", T.BinaryType()), joined.schema["carried"]])
