@@ -53,9 +53,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
     A character that a cut divides is removed as a whole, and ``n_chars`` follows the new text.
     """
-    result = remove_repeats(docs, carry=tuple(docs.columns)).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = result.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("carried.text")))
+    # The text comes back as what is kept of it, so only whether there was one is carried along.
+    given = docs.withColumn("_has_text", F.col("text").isNotNull())
+    result = remove_repeats(given, carry=tuple(c for c in given.columns if c != "text")).where("n_removed = 0 or n_removed < n_bytes")
+    whole = F.when(F.col("carried._has_text"), F.col("kept").cast("string"))
+    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")).otherwise(whole)
+    cut = result.withColumn("text", text)
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("carried.n_chars"))}
     return cut.select(*[changed.get(c, F.col("carried")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
