@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidewire.llm.neighbour_graph import nearest
+from tidewire.llm import neighbour_graph
+from tidewire.llm.blocks import matrix
+from tidewire.llm.neighbour_graph import CELL_COMPONENTS, cell_size, compared_neighbours, followed_links, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, node int, vector string"
 
@@ -65,3 +69,50 @@ def test_most_true_neighbours_are_found(spark, spread):
     found = answers(spark, [(i, v, 1, "v") for i, v in whole.items()], 100, 20)
     shared = [len({i for i, _ in found[q]} & {i for i, _ in plain_nearest(whole, q, 20)}) for q in range(0, 6000, 100)]
     assert np.mean(shared) / 20 >= 0.9
+
+
+def as_lists(rows: np.ndarray) -> pa.ListArray:
+    offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
+    return pa.ListArray.from_arrays(offsets, pa.array(rows.ravel()))
+
+
+def most_held(run) -> int:
+    """The most bytes that ``run`` held in Python at once."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_holds_the_vectors_around_a_search_once():
+    vectors = np.random.default_rng(5).normal(0, 1, (40_000, 64)).astype(np.float32)
+    cut = pa.chunked_array([as_lists(vectors[:30_000]), as_lists(vectors[30_000:])])
+    assert np.array_equal(matrix(cut, np.float32), vectors)
+    assert most_held(lambda: matrix(cut, np.float32)) < 1.5 * vectors.nbytes
+    links = pa.table({"node": [0], "others": [[7, 9]]})
+    around = pa.concat_tables([links, pa.table({"node": np.arange(len(vectors)), "vector": cut})], promote_options="default")
+    pools = pa.table({"node": [0], "vector": as_lists(vectors[:1]), "pool": [[0]], "scores": [[1.0]], "followed": [[False]]})
+    found = []
+    assert most_held(lambda: found.append(followed_links(pools, around))) < 1.5 * vectors.nbytes
+    assert sorted(found[0]["pool"].to_pylist()[0]) == [0, 7, 9]
+
+
+def test_cells_of_a_large_table_take_fewer_items():
+    assert cell_size(512, 4800, 100_000, 64) == 512
+    assert cell_size(512, 4800, 10**8, 64) * 4800 * 64 <= CELL_COMPONENTS
+
+
+def test_lists_kept_in_parts_hold_the_same_best_neighbours(monkeypatch):
+    pick = np.random.default_rng(6)
+    vectors = pa.table({"other": np.arange(700), "vector": as_lists(pick.normal(0, 1, (700, 8)).astype(np.float32)), "worst": np.full(700, -np.inf, np.float32)})
+    links = pa.table({"node": np.arange(700), "others": as_lists(pick.integers(0, 700, (700, 12))), "fresh": as_lists(np.ones((700, 12), bool))})
+
+    def best() -> dict:
+        lists = compared_neighbours(links, vectors)
+        return neighbour_graph._lists(*neighbour_graph._flat(lists), neighbour_graph.NEIGHBOURS).to_pydict()
+
+    whole = best()
+    monkeypatch.setattr(neighbour_graph, "CELL_PAIRS", 1)
+    assert best() == whole

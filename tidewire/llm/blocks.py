@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 
 def matrix(lists: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """A row for each list; shorter lists end in zeros, which leaves inner products as they are."""
-    whole = lists.combine_chunks()
-    lengths = whole.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    rows = np.zeros((len(lengths), int(lengths.max(initial=0))), dtype)
-    rows[np.repeat(np.arange(len(lengths)), lengths), np.arange(len(starts)) - starts] = whole.flatten().to_numpy(zero_copy_only=False)
+    """A row for each list; shorter lists end in zeros, which leaves inner products as they are.
+
+    The rows may fill much of a task's memory, so little is held besides them.
+    """
+    lengths = [chunk.value_lengths().fill_null(0).to_numpy(zero_copy_only=False) for chunk in lists.chunks]
+    width = max((int(some.max(initial=0)) for some in lengths), default=0)
+    rows, start = np.zeros((len(lists), width), dtype), 0
+    for chunk, some in zip(lists.chunks, lengths, strict=True):
+        rows[start : start + len(some)][np.arange(width) < some[:, None]] = chunk.flatten().to_numpy(zero_copy_only=False)
+        start += len(some)
     return rows
 
 

@@ -39,6 +39,10 @@ STEPS = 6
 #: Nodes, and queries, of one cell.
 CELL_NODES = 12_000
 CELL_QUERIES = 512
+#: Components of all vectors that meet in one cell.  Once a table has more, cells take fewer nodes and queries.
+CELL_COMPONENTS = 1 << 26
+#: Pairs that a cell holds before it keeps only the best of each node.
+CELL_PAIRS = 1 << 22
 #: Neighbour lists compared at once.
 LISTS = 256
 
@@ -50,7 +54,13 @@ _POOLS_DDL = "node long, cell int, vector array<float>, pool array<long>, scores
 def cells(spark: SparkSession, count: int, size: int) -> int:
     """Cells for ``count`` items: as many as there are cores or a multiple, unless they would be tiny."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(math.ceil(count / size / cores) * cores, math.ceil(count / 64)))
+    return max(1, min(math.ceil(count / size / cores) * cores, math.ceil(count / min(size, 64))))
+
+
+def cell_size(most: int, needed: int, count: int, width: int) -> int:
+    """Items of a cell, at most ``most``, if each needs up to ``needed`` of ``count`` vectors with ``width`` components."""
+    held = CELL_COMPONENTS // max(width, 1)
+    return most if count <= held else max(1, min(most, held // needed))
 
 
 def _lists(node: np.ndarray, neighbour: np.ndarray, score: np.ndarray, fresh: np.ndarray, most: int) -> pa.Table:
@@ -82,7 +92,8 @@ def best_lists(parts: DataFrame, parts_of: int) -> DataFrame:
     def merge(lists: pa.Table) -> pa.Table:
         return _lists(*_flat(lists.drop_columns(["cell"])), NEIGHBOURS)
 
-    return by_cell(parts.withColumn("cell", dealt("node", parts_of)), parts_of, "cell").applyInArrow(merge, _LISTS_DDL)
+    # Nodes are merged on their own, so each task takes few of them.
+    return parts.withColumn("cell", dealt("node", 4 * parts_of)).repartition(4 * parts_of, "cell").groupBy("cell").applyInArrow(merge, _LISTS_DDL)
 
 
 def first_lists(nodes: DataFrame, count: int) -> DataFrame:
@@ -118,7 +129,7 @@ def linked(graph: DataFrame) -> DataFrame:
 
 
 def compared_neighbours(links: pa.Table, vectors: pa.Table) -> pa.Table:
-    """Partial lists from comparing the neighbours of each node with one another and with the node."""
+    """Partial lists, any number for a node, from comparing the neighbours of each node with one another and with the node."""
     ids, worst, rows = vectors["other"].to_numpy(), vectors["worst"].to_numpy(), matrix(vectors["vector"], np.float32)
     order = np.argsort(ids)
     lengths = links["others"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
@@ -134,7 +145,7 @@ def compared_neighbours(links: pa.Table, vectors: pa.Table) -> pa.Table:
     by_owner = by_owner[~repeated]
     owner, place, fresh = owner[by_owner], place[by_owner], fresh[by_owner]
     starts = np.r_[np.searchsorted(owner, owners), len(owner)]
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+    lists, found = [_LISTS.empty_table()], []
     for start in range(0, len(owners), LISTS):
         cut = starts[start : start + LISTS + 1]
         lengths, some = np.diff(cut), slice(cut[0], cut[-1])
@@ -147,13 +158,16 @@ def compared_neighbours(links: pa.Table, vectors: pa.Table) -> pa.Table:
         better = (scores > worst[members][:, :, None]) & here[:, :, None] & here[:, None, :] & (new[:, :, None] | new[:, None, :])
         i, j, k = np.nonzero(better)
         found.append((members[i, j], members[i, k], scores[i, j, k]))
-    node, neighbour, score = (np.concatenate(part) for part in zip(*found, strict=True))
-    return _lists(ids[node], ids[neighbour], score, np.ones(len(node), bool), NEIGHBOURS)
+        if start + LISTS >= len(owners) or sum(len(part[0]) for part in found) > CELL_PAIRS:
+            node, neighbour, score = (np.concatenate(part) for part in zip(*found, strict=True))
+            lists.append(_lists(ids[node], ids[neighbour], score, np.ones(len(node), bool), NEIGHBOURS))
+            found = []
+    return pa.concat_tables(lists).combine_chunks()
 
 
-def neighbour_graph(nodes: DataFrame, count: int) -> DataFrame:
-    """``node, neighbours, scores, fresh`` for ``nodes`` (``node, vector``), which are ``count`` in number."""
-    parts = cells(nodes.sparkSession, count, CELL_NODES)
+def neighbour_graph(nodes: DataFrame, count: int, width: int) -> DataFrame:
+    """``node, neighbours, scores, fresh`` for ``nodes`` (``node, vector``), which are ``count`` in number, ``width`` the longest."""
+    parts = cells(nodes.sparkSession, count, cell_size(CELL_NODES, 1 + 2 * NEIGHBOURS, count, width))
     graph = Stored(best_lists(first_lists(nodes, count), parts), "neighbours")
     for _ in range(ROUNDS if count > GROUP_NODES else 0):
         links = linked(graph.rows).withColumn("cell", dealt("node", parts))
@@ -177,11 +191,14 @@ def neighbour_graph(nodes: DataFrame, count: int) -> DataFrame:
 
 def followed_links(pools: pa.Table, around: pa.Table) -> pa.Table:
     """One step of some searches: score the neighbours of the nodes followed and keep the best."""
-    has_vector = around["vector"].is_valid()
-    known, lists = around.filter(has_vector), around.filter(around["others"].is_valid())
-    order = np.argsort(known["node"].to_numpy())
-    ids, vectors = known["node"].to_numpy()[order], matrix(known["vector"], np.float32)[order]
-    others = dict(zip(lists["node"].to_pylist(), map(np.array, lists["others"].to_pylist()), strict=True))
+    ids, vectors = around["node"].to_numpy(), matrix(around["vector"], np.float32)
+    order = np.flatnonzero(around["vector"].is_valid().to_numpy())
+    order = order[np.argsort(ids[order])]
+    ids = ids[order]
+    lists = around.select(["node", "others"]).filter(around["others"].is_valid()).combine_chunks()
+    linked_to = lists["others"].combine_chunks()
+    lengths, linked_to = linked_to.value_lengths().to_numpy(zero_copy_only=False), linked_to.flatten().to_numpy(zero_copy_only=False)
+    others = dict(zip(lists["node"].to_pylist(), np.split(linked_to, np.cumsum(lengths))[:-1], strict=True))
     out = {"pool": [], "scores": [], "followed": []}
     queries = matrix(pools["vector"], np.float32)
     for query, row in zip(queries, pools.select(list(out)).to_pylist(), strict=True):
@@ -190,7 +207,7 @@ def followed_links(pools: pa.Table, around: pa.Table) -> pa.Table:
         followed[now] = True
         met = np.unique(np.concatenate([others[node] for node in pool[now].tolist() if node in others] or [pool[:0]]))
         met = np.setdiff1d(met, pool, assume_unique=True)
-        near = vectors[np.searchsorted(ids, met)] @ query[: vectors.shape[1]] if len(met) else scores[:0]
+        near = vectors[order[np.searchsorted(ids, met)]] @ query[: vectors.shape[1]] if len(met) else scores[:0]
         pool, scores, followed = np.r_[pool, met], np.r_[scores, near], np.r_[followed, np.zeros(len(met), bool)]
         best = np.lexsort((pool, -scores))[:POOL]
         for name, values in zip(out, (pool, scores, followed), strict=True):
@@ -201,11 +218,14 @@ def followed_links(pools: pa.Table, around: pa.Table) -> pa.Table:
     return kept
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
-    """``node, pool``: for each of ``queries`` (``node``) the nodes with the greatest inner products found, best first."""
+def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, count: int, width: int) -> DataFrame:
+    """``node, pool``: for each of ``queries`` (``node``) the nodes with the greatest inner products found, best first.
+
+    ``nodes`` are as for ``neighbour_graph``.
+    """
     spark = nodes.sparkSession
     around = stored(linked(graph).groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")), "neighbours_both_ways")
-    parts = cells(spark, queries.count(), CELL_QUERIES)
+    parts = cells(spark, queries.count(), cell_size(CELL_QUERIES, FOLLOWED * 2 * NEIGHBOURS, count, width))
     start = queries.join(nodes, "node").withColumn("cell", dealt("node", parts))
     own = F.aggregate("vector", F.lit(0.0).cast("float"), lambda total, x: (total + x * x).cast("float"))
     pools = Stored(
@@ -244,7 +264,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
     """
     valid = vectors.where(F.col("vec_id").isNotNull() & usable("embedding", also_zero=False))
     rows = stored(valid.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding")), "vectors")
-    largest = rows.agg(F.max(F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double")))))).first()[0] or 1.0
+    largest, width = rows.agg(
+        F.max(F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))), F.max(F.size("embedding"))
+    ).first()
+    largest, width = largest or 1.0, width or 0
     # A result holds no more than this many copies of one vector, the query left out.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     copies = rows.withColumn("copy", copy).where(F.col("copy") <= count + 1)
@@ -256,7 +279,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
     asked = queries.select(F.col("vec_id").cast("long").alias("vec_id")).distinct().join(rows, "vec_id")
     asked = stored(asked.join(nodes.select("embedding", "node"), "embedding").select(F.col("vec_id").alias("query_id"), "node"), "queries")
     places = nodes.select("node", "vector")
-    pools = search(neighbour_graph(places, places.count()), places, asked.select("node").distinct())
+    size = places.count(), width
+    pools = search(neighbour_graph(places, *size), places, asked.select("node").distinct(), *size)
 
     product = F.zip_with("asked", "embedding", lambda a, b: F.coalesce(a.cast("double") * b.cast("double"), F.lit(0.0)))
     near = (
